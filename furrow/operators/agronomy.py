@@ -90,7 +90,7 @@ def search_ndvi_images(
         cond = cond & (F.col("source") == F.lit(source))
     return (
         ndvi.where(cond)
-        .join(F.broadcast(fields), FIELD_KEY)
+        .join(fields, FIELD_KEY)
         .select(
             "unit", "farm", "field",
             F.date_format("ts", "yyyy-MM-dd").alias("day"),
