@@ -307,3 +307,64 @@ def hourly_weather(spark: SparkSession, base: str) -> DataFrame:
     hourly = write_and_read(spark, ops.hourly_weather(rows), f"{store}/hourly_weather")
     write_table(hourly.select(*HOURLY_SUMMARY_COLUMNS), f"{store}/hourly_summary")
     return hourly
+
+
+def daily_rain(hourly: DataFrame, devices: DataFrame, fields: DataFrame, hour_from, hour_to) -> DataFrame:
+    """Daily gauge rain per field: summed per gauge and local day, then averaged over the field's gauges.
+
+    A gauge's field is the one holding its registered position; gauges with
+    no position or outside every field are left out. Carries ``unit``.
+    """
+    located = ops.locate_points(
+        devices.select("device_id", "lon", "lat").where(F.col("lat").isNotNull()), fields
+    ).where(F.col("field_id").isNotNull())
+    per_gauge = (
+        hourly.where((F.col("hour") >= F.lit(hour_from)) & (F.col("hour") <= F.lit(hour_to)))
+        .groupBy("device_id", F.to_date("hour").alias("day"))
+        .agg(F.sum("rain_mm").alias("rain"))
+    )
+    return (
+        per_gauge.join(located.select("device_id", "unit", "farm", "zone", "field"), "device_id")
+        .groupBy("unit", "farm", "zone", "field", "day")
+        .agg(F.avg("rain").alias("gauge_rain_mm"), F.count(F.lit(1)).alias("gauges"))
+    )
+
+
+def _hourly_rows(spark: SparkSession, base: str) -> DataFrame:
+    rdf = readings(spark, base)
+    tips = ops.calibrate(ops.tips_from(ops.fold_counters(rdf)), ops.rain_factor(_devices(spark, base)))
+    return ops.hourly_weather(rdf.join(tips.select("reading_id", "rain_mm"), "reading_id"))
+
+
+def daily_field_rain(spark: SparkSession, base: str) -> DataFrame:
+    """Daily gauge rain per field over the first half of 2026 (local time)."""
+    out = daily_rain(
+        _hourly_rows(spark, base), _devices(spark, base), read_table(spark, base, "field_polygons"),
+        RAIN_FROM_LOCAL, RAIN_TO_LOCAL,
+    )
+    return out.select("farm", "zone", "field", "day", "gauge_rain_mm", "gauges")
+
+
+def compare_with_satellite(daily: DataFrame, precipitation: DataFrame, field_key: tuple[str, str, str] | None = None) -> DataFrame:
+    """Daily gauge rain beside the satellite rain of the same field at that day's midnight (UTC)."""
+    if field_key is not None:
+        farm, zone, field = field_key
+        daily = daily.where((F.col("farm") == farm) & (F.col("zone") == zone) & (F.col("field") == field))
+    sat = precipitation.select(
+        "unit", "farm", "zone", "field", F.col("ts").alias("midnight"), F.col("rain_total").alias("satellite_rain_mm")
+    )
+    j = daily.withColumn("midnight", F.to_timestamp(F.col("day"))).join(
+        sat, ["unit", "farm", "zone", "field", "midnight"], "left"
+    )
+    return j.select("farm", "zone", "field", "day", "gauge_rain_mm", "satellite_rain_mm").orderBy("day", "farm", "zone", "field")
+
+
+def gauge_vs_satellite(spark: SparkSession, base: str) -> DataFrame:
+    """Gauge rain per field and day beside the merged satellite precipitation."""
+    from furrow.plans.feeds import merge_precipitation
+
+    daily = daily_rain(
+        _hourly_rows(spark, base), _devices(spark, base), read_table(spark, base, "field_polygons"),
+        RAIN_FROM_LOCAL, RAIN_TO_LOCAL,
+    )
+    return compare_with_satellite(daily, merge_precipitation(spark, base))
