@@ -18,6 +18,8 @@ METRES_PER_DEG_LAT = 110540.0
 METRES_PER_DEG_LON = 111320.0
 # Grid cell size, in degrees, for candidate pairs of points or segments and fields.
 GRID_DEG = 0.01
+# Coarse grid cell size, in degrees, for boxes too large for the fine grid.
+COARSE_GRID_DEG = 1.0
 
 
 def ring_edges(rings: Column) -> Column:

@@ -99,13 +99,16 @@ def clip_segments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def piece_rows(drawn: DataFrame, fields: DataFrame) -> DataFrame:
-    """Clip rows with their segment's attributes and geometry (all candidate pieces)."""
-    clipped = ops.clip(drawn, fields)
+    """Clip rows with their segment's attributes and geometry (all candidate pieces).
+
+    The attributes ride along with each segment through the spatial step,
+    so no join back to the segments is needed.
+    """
     seg = drawn.select(
         "segment_id", "tenant_id", "start_ts", "end_ts", "event_operation_id", "state", "duration_s", "distance_m",
-        *[c for c in PIECE_EXTRA], "kind", "x0", "y0", "x1", "y1", "implement_width_m", "speed", "wind_speed", "rpm",
+        *PIECE_EXTRA, "kind", "x0", "y0", "x1", "y1", "implement_width_m", "speed", "wind_speed", "rpm",
     )
-    return clipped.join(seg, "segment_id")
+    return ops.clip_located(ops.locate(seg, fields))
 
 
 def swath_rows(pieces: DataFrame) -> DataFrame:
