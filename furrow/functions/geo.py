@@ -28,8 +28,8 @@ def ring_edges(rings: Column) -> Column:
         rings,
         lambda r: F.transform(
             F.sequence(F.lit(0), F.greatest(F.size(r) - 2, F.lit(0))),
-            lambda i: F.struct(
-                r[i]["x"].alias("x0"), r[i]["y"].alias("y0"), r[i + 1]["x"].alias("x1"), r[i + 1]["y"].alias("y1")
+            lambda i: F.named_struct(
+                F.lit("x0"), r[i]["x"], F.lit("y0"), r[i]["y"], F.lit("x1"), r[i + 1]["x"], F.lit("y1"), r[i + 1]["y"]
             ),
         ),
     )

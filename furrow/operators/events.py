@@ -74,13 +74,14 @@ def changed_keys(pieces: DataFrame, since) -> DataFrame:
     return p.groupBy(*EVENT_KEY).agg(F.min("start_ts").alias("from_ts"), F.count(F.lit(1)).alias("pieces"))
 
 
-def assign_events(pieces: DataFrame, events: DataFrame) -> DataFrame:
+def assign_events(pieces: DataFrame, events: DataFrame, keep_columns: bool = False) -> DataFrame:
     """The event containing each piece; pieces with null field may join any field's event.
 
     Candidates share tenant and grouping operation and contain the piece's
     [start, end]; the latest event start wins, then the highest event_id.
     Located pieces join on the full event key; unlocated ones on (tenant,
-    operation). Returns (segment_id, part_no, event_id).
+    operation). Returns (segment_id, part_no, event_id), or every piece
+    column plus event_id with ``keep_columns``.
     """
     ev = events.select("event_id", *EVENT_KEY, F.col("start_ts").alias("e_start"), F.col("end_ts").alias("e_end"))
     contained = (F.col("e_start") <= F.col("start_ts")) & (F.col("end_ts") <= F.col("e_end"))
@@ -92,7 +93,8 @@ def assign_events(pieces: DataFrame, events: DataFrame) -> DataFrame:
         loose.select("segment_id", "part_no", "e_start", "event_id")
     )
     best = cand.groupBy("segment_id", "part_no").agg(F.max(F.struct("e_start", "event_id")).alias("b"))
-    return pieces.select("segment_id", "part_no").join(
+    kept = pieces if keep_columns else pieces.select("segment_id", "part_no")
+    return kept.join(
         best.select("segment_id", "part_no", F.col("b.event_id").alias("event_id")), ["segment_id", "part_no"], "left"
     )
 

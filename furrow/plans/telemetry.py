@@ -21,10 +21,13 @@ PIECE_COLUMNS = [
     "event_operation_id", "state", "duration_s", "distance_m",
 ]
 # Piece attributes stored beside the listed columns: the rest of the piece key and the segment's times.
-PIECE_EXTRA = [
+PIECE_ATTRIBUTES = [
     "operation_id", "stop_reason_id", "shift_id", "machine_type", "machine_id", "implement_id", "crew_id",
     "operator_id", "created_at", "updated_at",
 ]
+# The piece's own drawn line (lon/lat) and the sensors the map layers show.
+PIECE_SHAPE = ["kind", "px0", "py0", "px1", "py1", "implement_width_m", "speed", "wind_speed", "rpm"]
+PIECE_EXTRA = PIECE_ATTRIBUTES + PIECE_SHAPE
 NUMERIC_KEY = ["field_id", "operation_id", "stop_reason_id", "shift_id", "machine_type", "crew_id", "operator_id"]
 TEXT_KEY = ["machine_id", "implement_id", "state"]
 BACKFILL_TENANT = 1
@@ -106,9 +109,18 @@ def piece_rows(drawn: DataFrame, fields: DataFrame) -> DataFrame:
     """
     seg = drawn.select(
         "segment_id", "tenant_id", "start_ts", "end_ts", "event_operation_id", "state", "duration_s", "distance_m",
-        *PIECE_EXTRA, "kind", "x0", "y0", "x1", "y1", "implement_width_m", "speed", "wind_speed", "rpm",
+        *PIECE_ATTRIBUTES, "kind", "x0", "y0", "x1", "y1", "implement_width_m", "speed", "wind_speed", "rpm",
+    )
+    clipped = ops.clip_located(ops.locate(seg, fields))
+    dx, dy = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
+    return clipped.withColumns(
+        {
+            "px0": F.col("x0") + dx * F.col("frac_start"),
+            "py0": F.col("y0") + dy * F.col("frac_start"),
+            "px1": F.col("x0") + dx * F.col("frac_end"),
+            "py1": F.col("y0") + dy * F.col("frac_end"),
+        }
     )
-    return ops.clip_located(ops.locate(seg, fields))
 
 
 def swath_rows(pieces: DataFrame) -> DataFrame:
