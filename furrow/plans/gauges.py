@@ -368,3 +368,68 @@ def gauge_vs_satellite(spark: SparkSession, base: str) -> DataFrame:
         RAIN_FROM_LOCAL, RAIN_TO_LOCAL,
     )
     return compare_with_satellite(daily, merge_precipitation(spark, base))
+
+
+REPLAY_SINCE_LOCAL = dt.datetime(2026, 4, 1)
+FIRST_RUN_RECEIVED_BEFORE = dt.datetime(2026, 5, 1, tzinfo=UTC)
+
+
+def replay(
+    spark: SparkSession,
+    raw: DataFrame,
+    devices: DataFrame,
+    fields: DataFrame,
+    store: str,
+    chosen: DataFrame,
+    since_local: dt.datetime,
+) -> DataFrame:
+    """Rewrite the gauge tables in ``store`` for the ``chosen`` devices from the hour of ``since_local`` on.
+
+    Each chosen device is refolded from its first raw reading (never reseeded
+    mid-series), so late and corrected readings take their place in order.
+    Readings, hourly and error rows of those devices at or after the start of
+    the hour are replaced; all other rows are kept. The device state becomes
+    the refolded end state. Every table is written as a new version beside
+    the old one, then read back. Returns the readings after the replay.
+    """
+    start = F.lit(since_local.replace(minute=0, second=0, microsecond=0)).cast("timestamp_ntz")
+    ids = chosen.select("device_id").distinct()
+    history = raw.join(ids, "device_id", "left_semi")
+    refolded, _ = process(history, devices, fields, None)
+    refolded = write_and_read(spark, refolded, f"{store}/replay/refolded")
+    in_scope = F.col("local_ts") >= start
+
+    def chosen_rows(df: DataFrame) -> DataFrame:
+        return df.join(ids.withColumn("__chosen", F.lit(True)), "device_id", "left")
+
+    old = spark.read.parquet(f"{store}/gauge_readings_curated")
+    kept = chosen_rows(old).where(F.col("__chosen").isNull() | ~in_scope).drop("__chosen")
+    readings_after = kept.unionByName(refolded.where(in_scope).select(*kept.columns))
+    readings_after = write_and_read(spark, readings_after, f"{store}/replay/gauge_readings_curated")
+
+    hourly_old = spark.read.parquet(f"{store}/hourly_weather")
+    hour_in_scope = F.col("hour") >= start
+    hourly_kept = chosen_rows(hourly_old).where(F.col("__chosen").isNull() | ~hour_in_scope).drop("__chosen")
+    hourly_new = ops.hourly_weather(refolded.where(in_scope))
+    hourly_after = write_and_read(
+        spark, hourly_kept.unionByName(hourly_new.select(*hourly_kept.columns)), f"{store}/replay/hourly_weather"
+    )
+    write_table(hourly_after.select(*HOURLY_SUMMARY_COLUMNS), f"{store}/replay/hourly_summary")
+    errors = readings_after.where("rejected").select("reading_id", "device_id", "ts", "delta")
+    write_table(errors, f"{store}/replay/delta_errors")
+    state_old = spark.read.parquet(f"{store}/gauge_state")
+    state_new = ops.end_state(refolded).select(*state_old.columns)
+    write_table(state_old.join(ids, "device_id", "left_anti").unionByName(state_new), f"{store}/replay/gauge_state")
+    return readings_after
+
+
+def replay_gauges(spark: SparkSession, base: str) -> DataFrame:
+    """A first gauge run over readings received before May 2026, then a replay from April 2026 (local)
+    of every gauge that received late readings after that run."""
+    store = new_store(spark, "replay_gauges")
+    raw = readings(spark, base)
+    devices, fields = _devices(spark, base), read_table(spark, base, "field_polygons")
+    first = raw.where(F.col("received_at") < F.lit(FIRST_RUN_RECEIVED_BEFORE))
+    run_gauge_job(spark, first, devices, fields, store)
+    late = raw.where(F.col("received_at") >= F.lit(FIRST_RUN_RECEIVED_BEFORE)).select("device_id").distinct()
+    return replay(spark, raw, devices, fields, store, late, REPLAY_SINCE_LOCAL).select(*PROCESS_COLUMNS)
