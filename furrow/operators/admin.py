@@ -124,7 +124,7 @@ def flatten_tile_stats(maps: DataFrame) -> tuple[DataFrame, DataFrame]:
     attrs = first.select("map_id", F.explode("attrs").alias("a"))
     attributes = attrs.select(
         "map_id", F.col("a.attribute").alias("attribute"), F.col("a.type").alias("type"),
-        F.col("a.count").alias("count"), F.col("a.min").alias("min_value"), F.col("a.max").alias("max_value"),
+        F.col("a.count").alias("distinct_values"), F.col("a.min").alias("min_value"), F.col("a.max").alias("max_value"),
     )
     values = attrs.select("map_id", F.col("a.attribute").alias("attribute"), F.posexplode("a.values").alias("pos", "value"))
     values = values.select("map_id", "attribute", (F.col("pos") + 1).alias("position"),
