@@ -187,10 +187,6 @@ def _crossing_ts(x0: Column, y0: Column, dx: Column, dy: Column, e: Column) -> C
     return F.when(denom != 0, proper).when(collinear, overlap).otherwise(none)
 
 
-def _to_local(x: Column, y: Column, ox: Column, oy: Column, lat: Column) -> tuple[Column, Column]:
-    return (x - ox) * geo.lon_scale(lat), (y - oy) * F.lit(geo.METRES_PER_DEG_LAT)
-
-
 def _point_segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: Column, by: Column) -> Column:
     vx, vy = bx - ax, by - ay
     len2 = vx * vx + vy * vy
@@ -202,19 +198,24 @@ def _point_segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx:
 
 
 def _edge_distance_m(edges: Column) -> Column:
-    """Least distance in metres between the drawn segment and the field's edges (local plane at y0)."""
-    ox, oy, lat = F.col("x0"), F.col("y0"), F.col("y0")
-    ax, ay = _to_local(F.col("x0"), F.col("y0"), ox, oy, lat)
-    bx, by = _to_local(F.col("x1"), F.col("y1"), ox, oy, lat)
+    """Least distance in metres between the drawn segment and the field's edges.
+
+    The local plane has its origin at the segment's start, and metres per
+    degree of longitude at its latitude come from the ``kx`` column, so the
+    per-edge work is plain arithmetic.
+    """
+    kx, ky = F.col("kx"), F.lit(geo.METRES_PER_DEG_LAT)
+    bx, by = (F.col("x1") - F.col("x0")) * kx, (F.col("y1") - F.col("y0")) * ky
+    zero = F.lit(0.0)
 
     def one(e: Column) -> Column:
-        cx, cy = _to_local(e["x0"], e["y0"], ox, oy, lat)
-        dx, dy = _to_local(e["x1"], e["y1"], ox, oy, lat)
+        cx, cy = (e["x0"] - F.col("x0")) * kx, (e["y0"] - F.col("y0")) * ky
+        dx, dy = (e["x1"] - F.col("x0")) * kx, (e["y1"] - F.col("y0")) * ky
         return F.least(
-            _point_segment_distance(ax, ay, cx, cy, dx, dy),
+            _point_segment_distance(zero, zero, cx, cy, dx, dy),
             _point_segment_distance(bx, by, cx, cy, dx, dy),
-            _point_segment_distance(cx, cy, ax, ay, bx, by),
-            _point_segment_distance(dx, dy, ax, ay, bx, by),
+            _point_segment_distance(cx, cy, zero, zero, bx, by),
+            _point_segment_distance(dx, dy, zero, zero, bx, by),
         )
 
     return F.array_min(F.transform(edges, one))
@@ -308,6 +309,8 @@ def locate(drawn: DataFrame, fields: DataFrame, margin_m: float = 0.0, with_dist
     adds no shuffle.
     """
     cand = candidates(drawn, fields, margin_m).select("seg.*", "field_id", "edges")
+    if with_distance:
+        cand = cand.withColumn("kx", geo.lon_scale(F.col("y0")))
     analysed = cand.withColumn(
         "a",
         F.when(F.col("kind") == "line", _line_analysis(F.col("edges"), with_distance)).otherwise(
