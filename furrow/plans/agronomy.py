@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from furrow.operators import agronomy as ops
-from furrow.sources.tables import read_table
+from furrow.sources.tables import FIELD_KEY, read_table
 
 UTC = dt.timezone.utc
 
@@ -23,6 +24,22 @@ SEARCH_TO = dt.datetime(2026, 6, 30, 23, 59, 59, tzinfo=UTC)
 SEARCH_CLOUD_LO = 0.0
 SEARCH_CLOUD_HI = 60.0
 
+SEARCH_NDVI_IMAGES_SQL = """
+WITH counts AS (
+  SELECT p.polygon_id, count(*) AS images
+  FROM feed_polygons p JOIN ndvi_history n USING (unit, farm, zone, field)
+  GROUP BY p.polygon_id
+), chosen AS (
+  SELECT polygon_id FROM counts ORDER BY images DESC, polygon_id LIMIT 1
+), fields AS (
+  SELECT DISTINCT unit, farm, zone, field FROM feed_polygons WHERE polygon_id = (SELECT polygon_id FROM chosen)
+)
+SELECT n.unit, n.farm, n.field, strftime(n.ts, '%Y-%m-%d') AS day, n.source, n.zoom, n.usable_area, n.cloud_pct
+FROM ndvi_history n JOIN fields f USING (unit, farm, zone, field)
+WHERE n.ts BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-06-30 23:59:59+00'
+  AND n.cloud_pct BETWEEN 0 AND 60 AND n.usable_area >= 90
+"""
+
 NDVI_EVOLUTION_SQL = """
 WITH kept AS (
   SELECT unit, farm, zone, field, ts, source, zoom, mean, stddev
@@ -76,10 +93,14 @@ FROM numbered GROUP BY unit, farm, zone, field, operation_id, p
 """
 
 
-def _first_polygon(spark: SparkSession, base: str) -> str:
-    """The provider polygon the search report is run for: the smallest id."""
-    row = read_table(spark, base, "feed_polygons").agg({"polygon_id": "min"}).first()
-    return row[0]
+def _busiest_polygon(spark: SparkSession, base: str) -> str:
+    """The provider polygon the search report is run for: the one with the most stored images (smallest id on ties)."""
+    images = read_table(spark, base, "ndvi_history").groupBy(*FIELD_KEY).count()
+    per_polygon = read_table(spark, base, "feed_polygons").join(images, FIELD_KEY).groupBy("polygon_id").agg(
+        F.sum("count").alias("images")
+    )
+    row = per_polygon.orderBy(F.col("images").desc(), F.col("polygon_id")).first()
+    return row.polygon_id if row is not None else ""
 
 
 def ndvi_evolution(spark: SparkSession, base: str) -> DataFrame:
@@ -95,11 +116,11 @@ def ndvi_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def search_ndvi_images(spark: SparkSession, base: str) -> DataFrame:
-    """Images of one provider polygon in the first half of 2026 with at most 60% cloud."""
+    """Images of the busiest provider polygon in the first half of 2026 with at most 60% cloud."""
     return ops.search_ndvi_images(
         read_table(spark, base, "ndvi_history"),
         read_table(spark, base, "feed_polygons"),
-        _first_polygon(spark, base),
+        _busiest_polygon(spark, base),
         SEARCH_FROM,
         SEARCH_TO,
         SEARCH_CLOUD_LO,
