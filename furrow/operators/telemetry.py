@@ -18,7 +18,7 @@ replay dedupe by ``segment_id``:
    ``segment_id``), and the outside remainder and part numbers are derived
    from that small per-segment array.
 
-Each heavy expression is referenced exactly once, and no filter is placed
+Each heavy expression is used exactly once, and no filter is placed
 on a derived column, so Catalyst never copies the edge loops.
 """
 
@@ -129,7 +129,7 @@ def field_cells(fields: DataFrame) -> DataFrame:
     return shapes.select("tenant_id", "field_id", "edges", "f_min_x", "f_min_y", "f_max_x", "f_max_y", F.explode(levels).alias("cell"))
 
 
-def _reference_cell(cell: Column) -> Column:
+def _owning_cell(cell: Column) -> Column:
     """The one cell of ``cell``'s level holding the low corner of the segment and field boxes' overlap.
 
     Keeping a candidate only in that cell finds each (segment, field) once,
@@ -163,7 +163,7 @@ def candidates(drawn: DataFrame, fields: DataFrame, margin_m: float = 0.0) -> Da
         (exploded["tenant_id"] == cells["tenant_id"]) & (exploded["cell"] == cells["cell"])
         & (F.col("f_min_x") <= F.col("hi_x")) & (F.col("f_max_x") >= F.col("lo_x"))
         & (F.col("f_min_y") <= F.col("hi_y")) & (F.col("f_max_y") >= F.col("lo_y"))
-        & _reference_cell(exploded["cell"])
+        & _owning_cell(exploded["cell"])
     )
     return exploded.join(cells, meets, "left").select("seg", "field_id", "edges")
 
