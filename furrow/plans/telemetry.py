@@ -156,9 +156,9 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 
 def insert_new_pieces(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pieces whose key is not stored yet; per key the lowest segment_id wins."""
-    cols = PIECE_COLUMNS + PIECE_EXTRA
-    cand = _keyed(candidates.select(*cols))
+    """Pieces whose key is not stored yet; per key the lowest segment_id wins (columns of ``candidates``)."""
+    cols = candidates.columns
+    cand = _keyed(candidates)
     fresh = cand.join(_keyed(stored.select(*cols)).select("piece_key"), "piece_key", "left_anti")
     first = fresh.groupBy("piece_key").agg(F.min_by(F.struct(*cols), F.col("segment_id")).alias("p"))
     return first.select("p.*")
@@ -167,19 +167,29 @@ def insert_new_pieces(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 def store_pieces(spark: SparkSession, segments: DataFrame, fields: DataFrame, pieces_path: str, quarantine_path: str) -> DataFrame:
     """Locate raw segments and append their new pieces to the pieces table (insert-only).
 
+    The pieces table is partitioned by the day of start_ts. A piece's key
+    holds its start, so new pieces are checked only against the stored
+    partitions of the days they start on (a list bounded by the calendar),
+    not against the whole table. Candidates are written once to a scratch
+    folder under the shared folder, which also cuts their lineage.
+
     Invalid segments go to the quarantine. The append is one job, so a
     stopped run leaves either all or none of its pieces; a rerun finds the
     stored keys and inserts nothing twice. Returns the stored table.
     """
     valid, bad = ops.validate_segments(segments)
     write_table(error_rows(bad, "machine_segments", "segment_id"), quarantine_path, mode="append")
-    candidates = piece_rows(ops.draw(valid), fields)
+    located = piece_rows(ops.draw(valid), fields).select(*PIECE_COLUMNS, *PIECE_EXTRA)
+    candidates = write_and_read(
+        spark, located.withColumn("start_day", F.to_date("start_ts")), f"{new_store(spark, 'piece_candidates')}/candidates"
+    )
     if path_exists(spark, pieces_path):
-        stored = spark.read.parquet(pieces_path)
+        days = [r.start_day for r in candidates.select("start_day").distinct().collect()]
+        stored = spark.read.parquet(pieces_path).where(F.col("start_day").isin(days))
     else:
-        stored = spark.createDataFrame([], candidates.select(*PIECE_COLUMNS, *PIECE_EXTRA).schema)
+        stored = spark.createDataFrame([], candidates.schema)
     new = insert_new_pieces(stored, candidates)
-    write_table(new, pieces_path, mode="append")
+    write_table(new, pieces_path, partition_by=["start_day"], mode="append")
     return spark.read.parquet(pieces_path)
 
 

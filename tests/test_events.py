@@ -57,3 +57,12 @@ def test_incremental_equals_full(spark, sf0001):
     again = ev_plan.update_events(spark, all_pieces, root, dt.datetime.now(dt.timezone.utc))
     assert sorted(again.select("event_id", *key).collect()) == sorted(after.select("event_id", *key).collect())
     assert {r.status for r in again.collect()} == {"UPTODATE"}
+
+
+def test_storing_pieces_twice_adds_nothing(spark, sf0001):
+    store = new_store(spark, "test_pieces_twice")
+    first = tel.pieces_table(spark, sf0001, store).count()
+    again = tel.pieces_table(spark, sf0001, store)
+    assert again.count() == first
+    key = ["segment_id", "part_no"]
+    assert again.select(*key).distinct().count() == first
