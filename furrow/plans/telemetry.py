@@ -252,11 +252,25 @@ def backfill_segments(spark: SparkSession, base: str) -> DataFrame:
     return staged.select("segment_id", "tenant_id", "batch_no", "start_ts", "end_ts", "operation_id")
 
 
+def reload_segments(valid: DataFrame, ids: DataFrame) -> DataFrame:
+    """The named segments again (a semi-join on segment_id), to be restaged like a backfill.
+
+    ``ids`` holds the segment_id of rows to reload, for instance rows a
+    source reported as changed; ids not found are ignored.
+    """
+    return valid.join(ids.select("segment_id").distinct(), "segment_id", "left_semi")
+
+
+def cascade_delete(removed: DataFrame, child: DataFrame, key: list[str]) -> DataFrame:
+    """``child`` without the rows whose ``key`` appears among the removed parents."""
+    return child.join(removed.select(*key).distinct(), key, "left_anti")
+
+
 def invalidate(pieces: DataFrame, segments: DataFrame, tenant: int, lo, hi, operations=None) -> tuple[DataFrame, DataFrame]:
     """(pieces without those of the backfill scope, removed event keys)."""
     scope = backfill(segments, tenant, lo, hi, operations).select("segment_id")
     removed = pieces.join(scope, "segment_id", "left_semi")
-    kept = pieces.join(scope, "segment_id", "left_anti")
+    kept = cascade_delete(scope, pieces, ["segment_id"])
     keys = removed.select(*ev_ops.EVENT_KEY).distinct()
     return kept, keys
 
