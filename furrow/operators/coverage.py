@@ -234,3 +234,29 @@ def missed_intervals(swaths: DataFrame, events: DataFrame, frames: DataFrame, st
     return lines.select("event_id", "field_id", "k", F.explode(gaps).alias("g")).select(
         "event_id", "field_id", "k", "g.xl", "g.xr"
     )
+
+
+def depth_lengths(strips: DataFrame, keys: list[str], min_depth: int = 2) -> DataFrame:
+    """Per ``keys`` + k: the length covered by at least ``min_depth`` of the strip intervals.
+
+    Interval ends become +1/-1 steps; a running sum in x order gives the
+    coverage depth between consecutive ends.
+    """
+    ends = strips.select(*keys, "k", F.col("xl").alias("x"), F.lit(1).alias("d")).unionByName(
+        strips.select(*keys, "k", F.col("xr").alias("x"), F.lit(-1).alias("d"))
+    )
+    order = Window.partitionBy(*keys, "k").orderBy("x", "d")
+    depth = F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    gap = F.lead("x").over(order) - F.col("x")
+    rows = ends.withColumn("depth", depth).withColumn("gap", gap)
+    return rows.groupBy(*keys, "k").agg(
+        F.sum(F.when((F.col("depth") >= min_depth) & F.col("gap").isNotNull(), F.col("gap")).otherwise(F.lit(0.0))).alias("deep")
+    )
+
+
+def overlap_area(swaths: DataFrame, frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
+    """event_id, the area its swaths cover twice or more (overlap_area_m2) and their union (covered_area_m2)."""
+    strips = capsule_strips(planar_swaths(swaths, frames), step).select("event_id", "k", "xl", "xr")
+    deep = depth_lengths(strips, ["event_id"]).groupBy("event_id").agg((F.sum("deep") * F.lit(step)).alias("overlap_area_m2"))
+    union = union_length(strips, ["event_id"]).groupBy("event_id").agg((F.sum("covered") * F.lit(step)).alias("covered_area_m2"))
+    return union.join(deep, "event_id").select("event_id", "overlap_area_m2", "covered_area_m2")

@@ -70,3 +70,21 @@ def test_missed_area_is_field_minus_cover(spark, swaths, frames):
     assert math.isclose(got[1], 20000.0 - (1000.0 + math.pi * 25.0), rel_tol=0.01)
     assert math.isclose(got[4], 10000.0, rel_tol=0.01)
     assert got[9] == pytest.approx(20000.0)
+
+
+def test_overlap_area(spark, swaths, frames):
+    got = {r.event_id: (r.overlap_area_m2, r.covered_area_m2) for r in cov.overlap_area(swaths, frames).collect()}
+    capsule = 100.0 * 10.0 + math.pi * 25.0
+    assert got[1][0] == pytest.approx(0.0, abs=1e-6)
+    # The same pass twice is covered twice everywhere.
+    assert math.isclose(got[2][0], capsule, rel_tol=0.01) and math.isclose(got[2][1], capsule, rel_tol=0.01)
+
+
+def test_overlap_of_crossing_passes(spark, frames):
+    # Two 10 m passes crossing at right angles overlap in a 10 m x 10 m square.
+    rows = [swath(5, 50.0, 50.0, 150.0, 50.0, 10.0), swath(5, 100.0, 0.0, 100.0, 100.0, 10.0)]
+    df = spark.createDataFrame(
+        rows, "event_id long, field_id long, px0 double, py0 double, px1 double, py1 double, implement_width_m double"
+    )
+    (r,) = cov.overlap_area(df, frames).collect()
+    assert math.isclose(r.overlap_area_m2, 100.0, rel_tol=0.05)
