@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EVENT_KEY = ["tenant_id", "field_id", "event_operation_id"]
@@ -127,3 +127,57 @@ def reconcile(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame, next_id
     )
     cols = ["event_id", *EVENT_KEY, "start_ts", "end_ts", "status"]
     return kept.select(*cols).unionByName(out.select(*cols))
+
+
+def rebuild_scope(changed: DataFrame, stored: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+    """Per touched key, the time range [lo, hi] whose sessions a change can alter.
+
+    ``changed`` holds the new or changed pieces (key, start_ts, end_ts). A
+    stored event can merge with them only when it ends less than ``gap``
+    before their earliest start or starts less than ``gap`` after their
+    latest end; the scope spans those events and the changed pieces. Stored
+    events are separated by at least ``gap``, so sessions outside the scope
+    cannot change, and rebuilding the pieces that start inside it is exact.
+    """
+    gap_s = int(gap.total_seconds())
+    span = changed.where(_key_not_null()).groupBy(*EVENT_KEY).agg(
+        F.min("start_ts").alias("t_min"), F.max("end_ts").alias("t_max")
+    )
+    ev = stored.select(*EVENT_KEY, F.col("start_ts").alias("s"), F.col("end_ts").alias("e"))
+    near = (F.unix_seconds("e") > F.unix_seconds("t_min") - gap_s) & (F.unix_seconds("s") < F.unix_seconds("t_max") + gap_s)
+    j = span.join(ev, EVENT_KEY, "left").groupBy(*EVENT_KEY, "t_min", "t_max").agg(
+        F.min(F.when(near, F.col("s"))).alias("s_min"), F.max(F.when(near, F.col("e"))).alias("e_max")
+    )
+    return j.select(
+        *EVENT_KEY, F.least("t_min", "s_min").alias("lo"), F.greatest("t_max", "e_max").alias("hi")
+    )
+
+
+def _key_not_null() -> Column:
+    cond = F.lit(True)
+    for k in EVENT_KEY:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def reconcile_scoped(stored: DataFrame, rebuilt: DataFrame, scope: DataFrame, next_id: int) -> DataFrame:
+    """Like ``reconcile``, but only stored events inside their key's [lo, hi] scope are replaced."""
+    inside = stored.join(scope, EVENT_KEY).where((F.col("start_ts") >= F.col("lo")) & (F.col("end_ts") <= F.col("hi")))
+    replaced = inside.select("event_id")
+    kept = stored.join(replaced, "event_id", "left_anti").withColumn("status", F.lit("UPTODATE"))
+    old = inside.select(
+        *EVENT_KEY, F.col("event_id").alias("old_id"), F.col("start_ts").alias("o_start"), F.col("end_ts").alias("o_end")
+    )
+    covers = rebuilt.join(old, EVENT_KEY).where((F.col("o_start") >= F.col("start_ts")) & (F.col("o_end") <= F.col("end_ts")))
+    best = covers.groupBy(*EVENT_KEY, "start_ts").agg(
+        F.min("old_id").alias("old_id"),
+        F.max(((F.col("o_start") == F.col("start_ts")) & (F.col("o_end") == F.col("end_ts"))).cast("int")).alias("same"),
+    )
+    merged = rebuilt.join(best, [*EVENT_KEY, "start_ts"], "left")
+    fresh = merged.where(F.col("old_id").isNull()).withColumn("event_id", F.lit(next_id) + F.monotonically_increasing_id())
+    again = merged.where(F.col("old_id").isNotNull()).withColumn("event_id", F.col("old_id"))
+    out = fresh.unionByName(again).withColumn(
+        "status", F.when(F.col("same") == 1, F.lit("UPTODATE")).otherwise(F.lit("CHANGED"))
+    )
+    cols = ["event_id", *EVENT_KEY, "start_ts", "end_ts", "status"]
+    return kept.select(*cols).unionByName(out.select(*cols))

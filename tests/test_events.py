@@ -66,3 +66,18 @@ def test_storing_pieces_twice_adds_nothing(spark, sf0001):
     assert again.count() == first
     key = ["segment_id", "part_no"]
     assert again.select(*key).distinct().count() == first
+
+
+def test_late_piece_bridges_two_events(spark):
+    root = f"{new_store(spark, 'test_bridge')}/events"
+    first = pieces(spark, [(day(0), day(1)), (day(40), day(41)), (day(100), day(101))])
+    before = ev_plan.update_events(spark, first, root, T0, changed=first)
+    ids = {r.start_ts: r.event_id for r in before.collect()}
+    assert len(ids) == 3
+    late = pieces(spark, [(day(20), day(21))])
+    after = ev_plan.update_events(spark, first.unionByName(late), root, T0, changed=late).collect()
+    got = sorted((r.start_ts, r.end_ts, r.event_id, r.status) for r in after)
+    naive = [d.replace(tzinfo=None) for d in (day(0), day(41), day(100), day(101))]
+    assert [(a, b) for a, b, _, _ in got] == [(naive[0], naive[1]), (naive[2], naive[3])]
+    assert got[0][2] == min(ids[naive[0]], ids[day(40).replace(tzinfo=None)]) and got[0][3] == "CHANGED"
+    assert got[1][2] == ids[naive[2]] and got[1][3] == "UPTODATE"
