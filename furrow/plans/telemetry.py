@@ -188,7 +188,9 @@ def store_pieces(spark: SparkSession, segments: DataFrame, fields: DataFrame, pi
         stored = spark.read.parquet(pieces_path).where(F.col("start_day").isin(days))
     else:
         stored = spark.createDataFrame([], candidates.schema)
-    new = insert_new_pieces(stored, candidates)
+    # Range-partitioned on start time, each task holds a run of whole days, so a
+    # day is written as a few files instead of one small file per task.
+    new = insert_new_pieces(stored, candidates).repartitionByRange("start_ts")
     write_table(new, pieces_path, partition_by=["start_day"], mode="append")
     return spark.read.parquet(pieces_path)
 
