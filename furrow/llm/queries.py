@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import near_duplicates, token_files, word_tokens
+from furrow.llm import near_duplicates, token_files, toxicity, word_tokens
 from furrow.llm.store import Store
 from furrow.sources.tables import read_table
 
@@ -35,3 +35,18 @@ def word_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was held out of training."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "lang", "text")
+    model = toxicity.fit(spark, docs, read_table(spark, sf_dir, "labels"))
+    scored = toxicity.score(spark, docs, model)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.PREDICT_AT).cast("int").alias("predicted"),
+        "threshold",
+    )

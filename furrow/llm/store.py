@@ -38,7 +38,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def map_columns(df: DataFrame, function: Callable, schema: str, *args) -> DataFrame:
     """Apply ``function(columns, *args) -> columns`` to runs of rows; both are dicts of Arrow arrays by column name."""
-    fields = [part.strip().split(" ", 1)[0] for part in schema.split(",")]
+    fields = [part.split()[0].strip("`") for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
