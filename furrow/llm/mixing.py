@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -116,3 +114,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.col("r.copies").alias("copies"),
         (F.col("r.copies") * F.col("r.rows.size")).alias("taken"),
     )
+
+
+def take_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it, and the same columns.
+
+    Documents without words stay once: they weigh nothing in any target. Rows
+    that repeat an id, size and source are taken alike.
+    """
+    keys = ["doc_id", "size", "source"]
+    taken = mix_sources(spark, docs).groupBy(*keys).agg(F.max("copies").alias("__copies")).toDF("__id", "__size", "__source", "__copies")
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (word_count(F.col("text")) == F.col("__size"))
+    joined = docs.join(taken, same & F.col("source").eqNullSafe(F.col("__source")))
+    copies = F.when(F.col("__size") == 0, 1).otherwise(F.col("__copies"))
+    return joined.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("__n")).drop("__n")

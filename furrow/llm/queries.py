@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm import near_duplicates, token_files, toxicity, word_tokens
+from furrow.llm import (
+    block_topk,
+    line_runs,
+    main_text,
+    mixing,
+    near_duplicates,
+    repeats,
+    small_world,
+    token_files,
+    toxicity,
+    word_tokens,
+)
 from furrow.llm.store import Store
 from furrow.sources.tables import read_table
 
@@ -50,3 +61,34 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         (F.col("score") >= toxicity.PREDICT_AT).cast("int").alias("predicted"),
         "threshold",
     )
+
+
+def exact_top_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 5 highest integer scores for every 50th vector, over all vectors."""
+    return block_topk.top_k(spark, read_table(spark, sf_dir, "embeddings"), "vec_id % 50 = 0", 5)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About the 20 nearest vectors of every 20th vector, over all vectors."""
+    return small_world.nearest(spark, read_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", 20)
+
+
+def repeated_line_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the later copies of repeated line runs, and how many lines went."""
+    return line_runs.remove_repeated_lines(spark, read_table(spark, sf_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, with its source's target."""
+    return mixing.mix_sources(spark, read_table(spark, sf_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract_main_text(spark, read_table(spark, sf_dir, "pages"))
+
+
+def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats a long string, and a digest of what is left."""
+    cut = repeats.remove_repeats(spark, read_table(spark, sf_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
