@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -27,11 +28,11 @@ _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_SHIFT
 _PROBES = np.stack([np.random.default_rng(1000 + i).permutation(BINS) for i in range(BINS)])
 _BAND_STEPS = np.random.default_rng(7).integers(1, 1 << 63, (BINS // BAND_ROWS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
-_SIGNATURE = "doc_id long, n_shingles long, f1 long, f2 long, bands array<long>"
+_SIGNATURE = "doc_id long, n_shingles long, f1 long, f2 long, bands array<long>, sketch array<long>"
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """Bucket keys of a non-empty sorted shingle set, one per band.
+def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys of a non-empty sorted shingle set, one per band, and a sketch with 4 bits of every bin.
 
     The hash space is cut into bins and each keeps its least value. An empty
     bin copies the first filled bin of its own random order, so that two sets
@@ -46,8 +47,11 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
         probes = _PROBES[empty]
         source = probes[np.arange(len(empty)), filled[probes].argmax(axis=1)]
         values[empty] = values[source]
-    grouped = mix(values).reshape(-1, BAND_ROWS)
-    return mix((grouped * _BAND_STEPS).sum(axis=1, dtype=np.uint64)).view(np.int64)
+    values = mix(values)
+    bits = (values & np.uint64(15)).astype(np.uint8)
+    sketch = (bits[::2] | bits[1::2] << 4).view(np.int64)
+    keys = mix((values.reshape(-1, BAND_ROWS) * _BAND_STEPS).sum(axis=1, dtype=np.uint64))
+    return keys.view(np.int64), sketch
 
 
 def _signatures(cols: dict) -> dict:
@@ -56,14 +60,15 @@ def _signatures(cols: dict) -> dict:
         s = shingle_set(text)
         counts.append(len(s))
         prints.append(np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64))
-        bands.append(band_keys(s) if len(s) else None)
+        bands.append(band_keys(s) if len(s) else (None, None))
     f = np.stack(prints)
     return {
         "doc_id": cols["doc_id"],
         "n_shingles": pa.array(counts, pa.int64()),
         "f1": f[:, 0],
         "f2": f[:, 1],
-        "bands": pa.array(bands, pa.list_(pa.int64())),
+        "bands": pa.array([b for b, _ in bands], pa.list_(pa.int64())),
+        "sketch": pa.array([k for _, k in bands], pa.list_(pa.int64())),
     }
 
 
@@ -125,11 +130,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = store.save(
         usable.groupBy("f1", "f2").agg(
-            F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
+            F.min("doc_id").alias("rep"), *[F.first(c).alias(a) for c, a in (("n_shingles", "n"), ("bands", "bands"), ("sketch", "sketch"))]
         ),
         "sets",
     )
-    keys = sets.select("rep", "n", F.explode("bands").alias("bucket"))
+    keys = sets.select("rep", "n", "sketch", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("rep").alias("centre"), F.max("rep").alias("last")).where("centre != last")
     members = store.save(keys.join(shared.drop("last"), "bucket"), "members")
 
@@ -138,14 +143,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs = members.where("rep != centre").select("centre", F.col("rep").alias("member")).distinct()
     links = store.save(confirm_links(pairs, texts), "confirmed")
     groups = store.save(connected_components(links, store), "groups")
-    open_rows, tried = members.select("rep", "n", "bucket"), 1
+    open_rows, tried = members.drop("centre"), 1
     while True:
         open_rows = store.save(_still_mixed(open_rows, groups, tried), "open")
         if open_rows.isEmpty():
             break
         pairs = _next_pairs(open_rows, tried)
-        links = store.save(links.union(confirm_links(pairs, texts)), "confirmed")
-        groups = store.save(connected_components(links, store), "groups")
+        more = store.save(confirm_links(pairs, texts), "confirmed")
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = store.save(connected_components(links, store), "groups")
         tried *= 2
 
     by_set = sets.join(groups, F.col("rep") == F.col("node"), "left").select(
@@ -158,21 +165,35 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def _still_mixed(rows: DataFrame, groups: DataFrame, tried: int) -> DataFrame:
     """Members of the buckets that hold several components and more than ``tried`` + 1 members."""
-    now = rows.select("rep", "n", "bucket").join(groups, F.col("rep") == F.col("node"), "left")
-    now = now.select("rep", "n", "bucket", F.coalesce("component", "rep").alias("group"))
+    now = rows.select("rep", "n", "sketch", "bucket").join(groups, F.col("rep") == F.col("node"), "left")
+    now = now.select("rep", "n", "sketch", "bucket", F.coalesce("component", "rep").alias("group"))
     mixed = now.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count("*").alias("size"))
     now = now.join(mixed.where(F.expr(f"g1 != g2 and size > {tried} + 1")).select("bucket"), "bucket")
     return now.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("rep")) - 1)
 
 
+def _may_link(a: Column, b: Column, n: Column) -> Column:
+    """Whether two sketches differ in no more bits than those of similar enough sets can.
+
+    Bins of unlike value differ in half of their bits. The limit lies 4.5
+    standard deviations above what sets at the least similarity show; small
+    sets fill fewer bins by themselves and so vary more.
+    """
+    total = 4 * BINS
+    bits = reduce(lambda x, y: x + y, [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(total // 64)])
+    apart = 1 - SIMILARITY_PCT / 100
+    spread = F.sqrt(apart * (1 - apart) / 4 / F.least(n, F.lit(BINS)) + apart / 4 / total)
+    return bits <= total * (apart / 2 + 4.5 * spread)
+
+
 def _next_pairs(rows: DataFrame, tried: int) -> DataFrame:
     """Pairs of the next ``tried`` centres of each bucket with later members of other components and similar size."""
-    centres = rows.where(F.col("place").between(tried, 2 * tried - 1)).select(
-        "bucket", F.col("rep").alias("centre"), F.col("n").alias("cn"), F.col("place").alias("cp"), F.col("group").alias("cg")
-    )
+    names = {"rep": "centre", "n": "cn", "place": "cp", "group": "cg", "sketch": "cs"}
+    centres = rows.where(F.col("place").between(tried, 2 * tried - 1)).withColumnsRenamed(names)
     near = (F.col("place") > F.col("cp")) & (F.col("group") != F.col("cg"))
     near &= F.least("n", "cn") * 100 >= F.greatest("n", "cn") * SIMILARITY_PCT
-    joined = centres.join(rows.withColumnRenamed("bucket", "b"), (F.col("bucket") == F.col("b")) & near)
+    near &= _may_link(F.col("sketch"), F.col("cs"), F.least("n", "cn"))
+    joined = centres.withColumnRenamed("bucket", "b").join(rows, (F.col("b") == F.col("bucket")) & near)
     return joined.select("centre", F.col("rep").alias("member")).distinct()
 
 

@@ -15,7 +15,7 @@ from furrow.llm.interval_tree import repeated_reach
 from furrow.llm.store import Store, map_columns, slices
 
 # Surroundings of one gram compared in one task; larger groups are dealt out and then split by what they share.
-GROUP = 1_000
+GROUP = 20_000
 
 _ANCHOR = "doc long, print long, place int, gram long, seen long, low int, high int"
 _OPEN = "doc long, print long, place int, wanted boolean, low int, high int, core long, before binary, after binary"
