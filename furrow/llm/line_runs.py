@@ -29,14 +29,20 @@ def _document_key() -> list[Column]:
     return [F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("print")]
 
 
-def line_table(docs: DataFrame) -> DataFrame:
-    """One row per line that has words: doc, print, k (its number among them), at (its line number), line (its id), words."""
+def line_table(docs: DataFrame, min_words: int) -> DataFrame:
+    """One row per line that has words: doc, print, k (its number among them), at (its line number), line (its id), words.
+
+    Words are only counted up to ``min_words``.
+    """
     lines = F.filter(
         F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), x.alias("x"))),
         lambda r: r["x"].rlike(r"[^\x20\x09-\x0D]"),
     )
     rows = docs.select(*_document_key(), F.posexplode(lines).alias("k", "r"))
-    return rows.select("doc", "print", "k", "r.at", F.xxhash64("r.x").alias("line"), word_count(F.col("r.x")).alias("words"))
+    x = F.col("r.x")
+    enough = x.rlike(rf"\A[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{min_words - 1}}}[^\x20\x09-\x0D]")
+    words = F.when(enough, min_words).otherwise(word_count(x))
+    return rows.select("doc", "print", "k", "r.at", F.xxhash64(x).alias("line"), words.alias("words"))
 
 
 def _rank(rows: DataFrame, name: list[str], store: Store) -> DataFrame:
@@ -85,7 +91,7 @@ def later_copies(docs: DataFrame, store: Store, min_words: int = MIN_WORDS) -> D
 
     Documents are in the order of doc_id, those without one last.
     """
-    lines = store.save(line_table(docs), "lines")
+    lines = store.save(line_table(docs, min_words), "lines")
     runs = store.save(_minimal_runs(lines, min_words), "runs")
     suffixes = _rank(lines.select("doc", "print", "k", "line"), ["line"], store)
     found, depth = [], 1
