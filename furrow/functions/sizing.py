@@ -1,21 +1,17 @@
-"""Broadcast hints that are only given after the side's size is checked."""
+"""Derived dimension tables whose size Spark can see when it plans a join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Row bound under which a dimension (fields, gauges, polygons, crews, rule tables) is broadcast.
-# A field or gauge row is well under 1 KiB, so this bounds a broadcast to a few hundred MiB at most.
-DEFAULT_MAX_ROWS = 200_000
+from furrow.session import new_store
+from furrow.sources.sinks import write_and_read
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unhinted.
+def sized(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back.
 
-    The count reads at most ``max_rows + 1`` rows of the (small, dimension)
-    side. Beyond the bound the join is left to Catalyst and AQE, which pick a
-    shuffled join, so a dimension that outgrows its bound still joins.
+    Spark knows the bytes of a stored table, so it broadcasts it while it is
+    small and shuffles it when it has grown, without a limit of our own.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return write_and_read(df.sparkSession, df, f"{new_store(df.sparkSession, 'dimensions')}/table")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions import geo
-from furrow.functions.sizing import bounded_broadcast
+from furrow.functions.sizing import sized
 
 # Strip spacing in metres: the union tolerance of the coverage maps.
 DEFAULT_STEP_M = 0.5
@@ -127,7 +127,7 @@ def union_length(strips: DataFrame, keys: list[str]) -> DataFrame:
 
 def planar_swaths(swaths: DataFrame, frames: DataFrame, grow_m: float = 0.0) -> DataFrame:
     """Swaths (event_id, field_id, px0, py0, px1, py1, implement_width_m) on their event field's plane."""
-    j = swaths.join(bounded_broadcast(frames.select("field_id", "lat_ref")), "field_id")
+    j = swaths.join(frames.select("field_id", "lat_ref"), "field_id")
     lat = F.col("lat_ref")
     return j.select(
         "event_id", "field_id",
@@ -178,7 +178,7 @@ def field_strips(frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
 def missed_area(swaths: DataFrame, events: DataFrame, frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
     """Per event with a field: field area and the part of it its (ungrown) swaths left uncovered."""
     strips = capsule_strips(planar_swaths(swaths, frames), step).select("event_id", "field_id", "k", "xl", "xr")
-    inside = bounded_broadcast(field_strips(frames, step))
+    inside = sized(field_strips(frames, step))
     clipped = strips.join(inside, ["field_id", "k"]).select(
         "event_id", "k", F.greatest("xl", "fl").alias("xl"), F.least("xr", "fr").alias("xr")
     ).where(F.col("xr") > F.col("xl"))
@@ -186,7 +186,7 @@ def missed_area(swaths: DataFrame, events: DataFrame, frames: DataFrame, step: f
         (F.sum("covered") * F.lit(step)).alias("covered_m2")
     )
     ev = events.where(F.col("field_id").isNotNull()).select("event_id", "field_id").join(
-        bounded_broadcast(frames.select("field_id", "field_area_m2")), "field_id"
+        frames.select("field_id", "field_area_m2"), "field_id"
     )
     return ev.join(covered, "event_id", "left").select(
         "event_id", "field_id", "field_area_m2",
@@ -212,7 +212,7 @@ def missed_intervals(swaths: DataFrame, events: DataFrame, frames: DataFrame, st
     )
     per_line = covered.groupBy("event_id", "k").agg(F.array_sort(F.collect_list(F.struct("xl", "xr"))).alias("cov"))
     ev = events.where(F.col("field_id").isNotNull()).select("event_id", "field_id")
-    lines = ev.join(bounded_broadcast(field_strips(frames, step)), "field_id").join(per_line, ["event_id", "k"], "left")
+    lines = ev.join(sized(field_strips(frames, step)), "field_id").join(per_line, ["event_id", "k"], "left")
     span = "struct<xl:double,xr:double>"
 
     def cut(acc: Column, c: Column) -> Column:

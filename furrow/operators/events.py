@@ -23,7 +23,7 @@ def sessions(pieces: DataFrame, gap: dt.timedelta = DEFAULT_GAP, key: list[str]
 
     Pieces need non-null key columns; the others are ignored.
     """
-    gap_s = int(gap.total_seconds())
+    gap_us = gap // dt.timedelta(microseconds=1)
     cond = F.lit(True)
     for k in key:
         cond = cond & F.col(k).isNotNull()
@@ -45,7 +45,7 @@ def sessions(pieces: DataFrame, gap: dt.timedelta = DEFAULT_GAP, key: list[str]
     prev_end = F.greatest(F.max("end_ts").over(before), F.col("carry_end"))
     flagged = flagged.withColumn(
         "is_start",
-        prev_end.isNull() | (F.unix_seconds("start_ts") - F.unix_seconds(prev_end) >= gap_s),
+        prev_end.isNull() | (F.unix_micros("start_ts") - F.unix_micros(prev_end) >= gap_us),
     )
     flagged = flagged.withColumn("own_start", F.last(F.when(F.col("is_start"), F.col("start_ts")), ignorenulls=True).over(upto))
     carry_start = (
@@ -99,36 +99,6 @@ def assign_events(pieces: DataFrame, events: DataFrame, keep_columns: bool = Fal
     )
 
 
-def reconcile(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame, next_id: int) -> DataFrame:
-    """Merge rebuilt events of the touched keys into the stored events.
-
-    Untouched keys keep their events ('UPTODATE'). For touched keys the
-    rebuilt events replace the stored ones: each takes the lowest stored id
-    among the stored events it covers (absorbed events disappear), events
-    with bounds unchanged stay 'UPTODATE', the others are 'CHANGED', and
-    events covering no stored one get new ids from ``next_id`` up.
-    """
-    keys = touched.select(*EVENT_KEY).distinct()
-    kept = stored.join(keys, EVENT_KEY, "left_anti").withColumn("status", F.lit("UPTODATE"))
-    old = stored.join(keys, EVENT_KEY, "left_semi").select(
-        *EVENT_KEY, F.col("event_id").alias("old_id"), F.col("start_ts").alias("o_start"), F.col("end_ts").alias("o_end")
-    )
-    new = rebuilt.join(keys, EVENT_KEY, "left_semi")
-    covers = new.join(old, EVENT_KEY).where((F.col("o_start") >= F.col("start_ts")) & (F.col("o_end") <= F.col("end_ts")))
-    best = covers.groupBy(*EVENT_KEY, "start_ts").agg(
-        F.min("old_id").alias("old_id"),
-        F.max(((F.col("o_start") == F.col("start_ts")) & (F.col("o_end") == F.col("end_ts"))).cast("int")).alias("same"),
-    )
-    merged = new.join(best, [*EVENT_KEY, "start_ts"], "left")
-    fresh = merged.where(F.col("old_id").isNull()).withColumn("event_id", F.lit(next_id) + F.monotonically_increasing_id())
-    again = merged.where(F.col("old_id").isNotNull()).withColumn("event_id", F.col("old_id"))
-    out = fresh.unionByName(again).withColumn(
-        "status", F.when(F.col("same") == 1, F.lit("UPTODATE")).otherwise(F.lit("CHANGED"))
-    )
-    cols = ["event_id", *EVENT_KEY, "start_ts", "end_ts", "status"]
-    return kept.select(*cols).unionByName(out.select(*cols))
-
-
 def rebuild_scope(changed: DataFrame, stored: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
     """Per touched key, the time range [lo, hi] whose sessions a change can alter.
 
@@ -139,12 +109,12 @@ def rebuild_scope(changed: DataFrame, stored: DataFrame, gap: dt.timedelta = DEF
     events are separated by at least ``gap``, so sessions outside the scope
     cannot change, and rebuilding the pieces that start inside it is exact.
     """
-    gap_s = int(gap.total_seconds())
+    gap_us = gap // dt.timedelta(microseconds=1)
     span = changed.where(_key_not_null()).groupBy(*EVENT_KEY).agg(
         F.min("start_ts").alias("t_min"), F.max("end_ts").alias("t_max")
     )
     ev = stored.select(*EVENT_KEY, F.col("start_ts").alias("s"), F.col("end_ts").alias("e"))
-    near = (F.unix_seconds("e") > F.unix_seconds("t_min") - gap_s) & (F.unix_seconds("s") < F.unix_seconds("t_max") + gap_s)
+    near = (F.unix_micros("e") > F.unix_micros("t_min") - gap_us) & (F.unix_micros("s") < F.unix_micros("t_max") + gap_us)
     j = span.join(ev, EVENT_KEY, "left").groupBy(*EVENT_KEY, "t_min", "t_max").agg(
         F.min(F.when(near, F.col("s"))).alias("s_min"), F.max(F.when(near, F.col("e"))).alias("e_max")
     )
@@ -161,7 +131,13 @@ def _key_not_null() -> Column:
 
 
 def reconcile_scoped(stored: DataFrame, rebuilt: DataFrame, scope: DataFrame, next_id: int) -> DataFrame:
-    """Like ``reconcile``, but only stored events inside their key's [lo, hi] scope are replaced."""
+    """Merge rebuilt events into the stored ones, replacing those inside their key's [lo, hi] scope.
+
+    Each rebuilt event takes the lowest stored id among the events it covers
+    (absorbed events disappear). Events with bounds unchanged are 'UPTODATE',
+    others 'CHANGED'; those that cover no stored one get new ids from
+    ``next_id`` up.
+    """
     inside = stored.join(scope, EVENT_KEY).where((F.col("start_ts") >= F.col("lo")) & (F.col("end_ts") <= F.col("hi")))
     replaced = inside.select("event_id")
     kept = stored.join(replaced, "event_id", "left_anti").withColumn("status", F.lit("UPTODATE"))

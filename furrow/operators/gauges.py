@@ -363,7 +363,7 @@ def seed_state(readings: DataFrame, cutoff) -> DataFrame:
     hist = hist.where(F.col("ts") <= F.col("t"))
     top = latest_n(hist, 10)
     w = Window.partitionBy("device_id").orderBy(*ORDER)
-    top = top.withColumn("pred", F.coalesce(F.lag("counter").over(w), F.lit(0)))
+    top = top.withColumn("pred", F.lag("counter", 1, 0).over(w))
     good = top.where(F.col("counter").isNotNull() & (F.col("counter") >= F.col("pred")))
     chosen = good.groupBy("device_id").agg(F.max(F.struct(*ORDER, "counter", "pred")).alias("c"))
     j = pending.join(chosen, "device_id", "left")

@@ -4,8 +4,8 @@ Every spatial step is one job over the segments, with no shuffle beyond the
 replay dedupe by ``segment_id``:
 
 1. Candidate fields come from an equi-join on (tenant, grid cell) between
-   the cells of each segment's box and a broadcast table of field cells
-   (its size is checked first). A segment whose box covers more than
+   the cells of each segment's box and a stored table of field cells
+   (Spark broadcasts it while it is small). A segment whose box covers more than
    ``MAX_CELLS`` fine cells (a stray position far off) is matched on a
    coarse grid, or failing that on one cell per tenant, so no segment is
    lost and none explodes into many cells.
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import geo
-from furrow.functions.sizing import bounded_broadcast
+from furrow.functions.sizing import sized
 
 SEGMENT_COLUMNS = [
     "segment_id", "tenant_id", "machine_id", "machine_type", "implement_id", "crew_id", "operator_id",
@@ -146,14 +146,14 @@ def candidates(drawn: DataFrame, fields: DataFrame, margin_m: float = 0.0) -> Da
 
     Columns: the segment packed as ``seg``, field_id and edges (null
     for a segment's cells that meet no field). One pass over the segments:
-    their cells are exploded and equi-joined to the broadcast field cells on
-    (tenant, level, cell); nothing is shuffled, so the result keeps the
-    segments' partitioning by segment_id.
+    their cells are exploded and equi-joined to the stored field cells on
+    (tenant, level, cell); while Spark broadcasts those, the result keeps
+    the segments' partitioning by segment_id.
     """
     mx, my = geo.margin_deg(margin_m) if margin_m else (0.0, 0.0)
     lo_x, lo_y = F.least("x0", "x1") - mx, F.least("y0", "y1") - my
     hi_x, hi_y = F.greatest("x0", "x1") + mx, F.greatest("y0", "y1") + my
-    cells = bounded_broadcast(field_cells(fields))
+    cells = sized(field_cells(fields))
     exploded = drawn.select(
         "segment_id", "tenant_id", F.struct(*[F.col(c) for c in drawn.columns]).alias("seg"),
         lo_x.alias("lo_x"), lo_y.alias("lo_y"), hi_x.alias("hi_x"), hi_y.alias("hi_y"),
@@ -429,11 +429,3 @@ def clip(drawn: DataFrame, fields: DataFrame) -> DataFrame:
     """
     located = locate(drawn.select("segment_id", "tenant_id", "kind", "x0", "y0", "x1", "y1"), fields)
     return clip_located(located).select("segment_id", "part_no", "field_id", "frac_start", "frac_end")
-
-
-def segment_length_m(drawn: DataFrame) -> Column:
-    """Length of the drawn segment on the local plane at its mid latitude."""
-    lat = (F.col("y0") + F.col("y1")) / 2
-    dx = (F.col("x1") - F.col("x0")) * geo.lon_scale(lat)
-    dy = (F.col("y1") - F.col("y0")) * F.lit(geo.METRES_PER_DEG_LAT)
-    return F.sqrt(dx * dx + dy * dy)

@@ -88,12 +88,19 @@ def resolve_polygons(spark: SparkSession, base: str) -> DataFrame:
     return ops.resolve_polygons(staged, polygons).select("staging_id", "feed", *ops.FIELD_KEY, "ts")
 
 
-def drain_after_merge(spark: SparkSession, staged: DataFrame, polygons: DataFrame, store: str) -> DataFrame:
-    """Write the rows left in staging and their error-log rows; return the remaining rows."""
-    remaining = ops.drain_feed_staging(staged, polygons)
+def drain_after_merge(spark: SparkSession, staged: DataFrame, polygons: DataFrame, store: str, feed: str | None = None) -> DataFrame:
+    """Write the rows left in staging and their error-log rows; return the remaining rows.
+
+    With ``feed``, only rows of that feed are consumed; those of the other
+    feeds stay for their own merges, without a reason.
+    """
+    own = staged if feed is None else staged.where(F.col("feed") == feed)
+    remaining = ops.drain_feed_staging(own, polygons)
+    if feed is not None:
+        remaining = remaining.unionByName(staged.where(~F.col("feed").eqNullSafe(feed)), allowMissingColumns=True)
     remaining = write_and_read(spark, remaining, f"{store}/feed_staged_remaining")
     write_table(
-        error_rows(remaining, "feed_staged", "staging_id", F.concat_ws(" ", F.lit("ts="), F.col("ts"))),
+        error_rows(remaining.where("reason is not null"), "feed_staged", "staging_id", F.concat_ws(" ", F.lit("ts="), F.col("ts"))),
         f"{store}/error_log/source=feed_staged",
     )
     return remaining
@@ -109,7 +116,7 @@ def merge_history(spark: SparkSession, base: str, feed: str, history_path: str |
     resolved = ops.resolve_polygons(staged, polygons)
     target = read_or_empty(spark, history_path, HISTORY_SCHEMAS[feed])
     merged = write_and_read(spark, ops.merge_feed(target, resolved, feed), f"{store}/{feed}_history")
-    drain_after_merge(spark, staged, polygons, store)
+    drain_after_merge(spark, staged, polygons, store, feed)
     return merged
 
 
@@ -141,7 +148,7 @@ def merge_ndvi(spark: SparkSession, base: str) -> DataFrame:
     top = history.agg(F.max("obs_id")).first()[0]
     merged = ops.merge_ndvi(history, ops.resolve_polygons(staged, polygons), (top or 0) + 1)
     out = write_and_read(spark, merged, f"{store}/ndvi_history")
-    drain_after_merge(spark, staged, polygons, store)
+    drain_after_merge(spark, staged, polygons, store, "ndvi")
     return out
 
 

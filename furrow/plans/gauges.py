@@ -144,7 +144,7 @@ p AS (
 ), top AS (
   SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, reading_id DESC) <= 10
 ), pred AS (
-  SELECT *, coalesce(lag(counter) OVER (PARTITION BY device_id ORDER BY ts, reading_id), 0) AS pr FROM top
+  SELECT *, lag(counter, 1, 0) OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS pr FROM top
 ), best AS (
   SELECT * FROM pred WHERE counter IS NOT NULL AND counter >= pr
   QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, reading_id DESC) = 1

@@ -19,6 +19,8 @@ REASON_CODES = {
     "rollover_drop": (32, 3),
 }
 
+REJECT_COLUMNS = ["source", "row_id", "reason", "code", "severity", "detail"]
+
 
 def _lookup(reason: Column, idx: int) -> Column:
     expr = None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.functions.ranking import global_row_number
 from furrow.operators import events as ev_ops
 from furrow.operators import telemetry as ops
-from furrow.plans.rejects import error_rows
+from furrow.plans.rejects import REJECT_COLUMNS, error_rows
 from furrow.session import new_store
 from furrow.sources.sinks import path_exists, write_and_read, write_table
 from furrow.sources.tables import read_table
@@ -178,7 +178,10 @@ def store_pieces(spark: SparkSession, segments: DataFrame, fields: DataFrame, pi
     stored keys and inserts nothing twice. Returns the stored table.
     """
     valid, bad = ops.validate_segments(segments)
-    write_table(error_rows(bad, "machine_segments", "segment_id"), quarantine_path, mode="append")
+    rejected = error_rows(bad, "machine_segments", "segment_id")
+    if path_exists(spark, quarantine_path):
+        rejected = rejected.join(spark.read.parquet(quarantine_path).select("row_id", "reason"), ["row_id", "reason"], "left_anti")
+    write_table(rejected.select(*REJECT_COLUMNS), quarantine_path, mode="append")
     located = piece_rows(ops.draw(valid), fields).select(*PIECE_COLUMNS, *PIECE_EXTRA)
     candidates = write_and_read(
         spark, located.withColumn("start_day", F.to_date("start_ts")), f"{new_store(spark, 'piece_candidates')}/candidates"
