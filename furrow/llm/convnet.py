@@ -55,10 +55,12 @@ class ConvNet:
         self.base = np.float32(0)
 
     def _features(self, docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """Largest response of each filter in each text; texts are laid side by side with empty words between."""
+        """Largest response of each filter at the words of each text; texts lie side by side with empty words between."""
         pad = np.zeros(max(WIDTHS) - 1, np.int64)
         ids = np.concatenate([x for d in docs for x in (d if len(d) else pad[:1], pad)])
-        starts = np.cumsum([0] + [max(len(d), 1) + len(pad) for d in docs[:-1]])
+        sizes = np.array([max(len(d), 1) for d in docs])
+        starts = np.cumsum(sizes + len(pad)) - sizes - len(pad)
+        spans = np.stack([starts, starts + sizes], axis=1)
         x = self.words[ids >> 20] + self.words[ids & 0xFFFFF]
         responses = []
         for width, weight in zip(WIDTHS, self.filters):
@@ -66,8 +68,8 @@ class ConvNet:
             for k in range(1, width):
                 r[:-k] += x[k:] @ weight[k * DIM : (k + 1) * DIM]
             responses.append(r)
-        pooled = np.concatenate([np.maximum.reduceat(r, starts) for r in responses], axis=1) + self.bias
-        return pooled, ids, starts, responses
+        pooled = np.concatenate([np.maximum.reduceat(r, spans.ravel())[::2] for r in responses], axis=1) + self.bias
+        return pooled, ids, spans, responses
 
     def logits(self, docs: list[np.ndarray]) -> np.ndarray:
         return np.maximum(self._features(docs)[0], 0) @ self.out + self.base
@@ -123,16 +125,15 @@ class ConvNet:
         self.base = np.float32(-2)
 
     def _gradients(self, docs: list[np.ndarray], labels: np.ndarray):
-        pooled, ids, starts, responses = self._features(docs)
+        pooled, ids, spans, responses = self._features(docs)
         active = np.maximum(pooled, 0)
         z = np.clip(active @ self.out + self.base, -30, 30)
         error = ((1 / (1 + np.exp(-z)) - labels) / len(docs)).astype(np.float32)
         self.base -= np.float32(0.05 * error.sum())
         back = error[:, None] * self.out * (pooled > 0)
         grads, touched, moves = [], [], []
-        stops = np.append(starts[1:], len(ids))
         for n, (width, weight, r) in enumerate(zip(WIDTHS, self.filters, responses)):
-            at = np.stack([r[a:b].argmax(axis=0) + a for a, b in zip(starts, stops)])
+            at = np.stack([r[a:b].argmax(axis=0) + a for a, b in spans])
             spots = np.minimum(at[:, :, None] + np.arange(width), len(ids) - 1)
             rows = ids[spots]
             x = (self.words[rows >> 20] + self.words[rows & 0xFFFFF]).reshape(len(docs), FILTERS, width * DIM)
