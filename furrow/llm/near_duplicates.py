@@ -14,10 +14,12 @@ from pyspark.sql.window import Window
 
 from furrow.llm.components import connected_components
 from furrow.llm.shingles import mix, shingle_set
-from furrow.llm.store import Store, map_columns
+from furrow.llm.store import Store, map_columns, slices
 
 BINS = 128
 BAND_ROWS = 4
+# Bits of a set's parity sketch.
+PARITY_BITS = 2048
 SIMILARITY_PCT = 75
 # Members compared with a centre in one group; a centre with more members gets several groups.
 STAR_CHUNK = 64
@@ -28,7 +30,7 @@ _EDGES = np.arange(BINS, dtype=np.uint64) << _BIN_SHIFT
 _PROBES = np.stack([np.random.default_rng(1000 + i).permutation(BINS) for i in range(BINS)])
 _BAND_STEPS = np.random.default_rng(7).integers(1, 1 << 63, (BINS // BAND_ROWS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
 
-_SIGNATURE = "doc_id long, n_shingles long, f1 long, f2 long, bands array<long>, sketch array<long>"
+_SIGNATURE = "doc_id long, n_shingles long, f1 long, f2 long, bands array<long>, sketch array<long>, parity array<long>"
 
 
 def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,13 +56,24 @@ def band_keys(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), sketch
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each place of ``PARITY_BITS``, whether an odd number of shingles falls there.
+
+    Common shingles cancel out between two sketches, so these differ in no
+    more bits than the sets differ in shingles.
+    """
+    counts = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _signatures(cols: dict) -> dict:
-    counts, prints, bands = [], [], []
+    counts, prints, bands, parities = [], [], [], []
     for text in cols["text"].to_pylist():
         s = shingle_set(text)
         counts.append(len(s))
         prints.append(np.frombuffer(xxhash.xxh3_128_digest(s.tobytes()), np.int64))
         bands.append(band_keys(s) if len(s) else (None, None))
+        parities.append(parity(s))
     f = np.stack(prints)
     return {
         "doc_id": cols["doc_id"],
@@ -69,6 +82,7 @@ def _signatures(cols: dict) -> dict:
         "f2": f[:, 1],
         "bands": pa.array([b for b, _ in bands], pa.list_(pa.int64())),
         "sketch": pa.array([k for _, k in bands], pa.list_(pa.int64())),
+        "parity": pa.array(parities, pa.list_(pa.int64())),
     }
 
 
@@ -116,10 +130,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     doc_id reachable over links) and kept (doc_id = component_id).
 
     Equal sets are collapsed first, so copies cost nothing later. The other
-    sets meet in band buckets. Each bucket links its members to one centre;
-    only buckets that still hold several components afterwards try 1, 2, 4,
-    ... further centres, until all their pairs are compared or joined. So no
-    link found by a bucket is lost, and no group is expanded into all pairs.
+    sets meet in band buckets. Each bucket links its members to one centre.
+    Where a bucket still holds several components afterwards, members that
+    cannot have a link in it leave, and the others try 1, 32, 1024, ... further
+    centres, until all their pairs are compared or joined. So no link found
+    by a bucket is lost, and no group is expanded into all pairs.
 
     Texts without words have an empty set, link with nothing and are kept. A
     row without doc_id is kept and has no component. Rows that repeat an id
@@ -130,11 +145,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     sets = store.save(
         usable.groupBy("f1", "f2").agg(
-            F.min("doc_id").alias("rep"), *[F.first(c).alias(a) for c, a in (("n_shingles", "n"), ("bands", "bands"), ("sketch", "sketch"))]
+            F.min("doc_id").alias("rep"), F.first("n_shingles").alias("n"), *[F.first(c).alias(c) for c in ("bands", "sketch", "parity")]
         ),
         "sets",
     )
-    keys = sets.select("rep", "n", "sketch", F.explode("bands").alias("bucket"))
+    keys = sets.select("rep", "n", F.explode("bands").alias("bucket"))
     shared = keys.groupBy("bucket").agg(F.min("rep").alias("centre"), F.max("rep").alias("last")).where("centre != last")
     members = store.save(keys.join(shared.drop("last"), "bucket"), "members")
 
@@ -143,17 +158,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs = members.where("rep != centre").select("centre", F.col("rep").alias("member")).distinct()
     links = store.save(confirm_links(pairs, texts), "confirmed")
     groups = store.save(connected_components(links, store), "groups")
-    open_rows, tried = members.drop("centre"), 1
+    open_rows = store.save(_linkable(_still_mixed(members.drop("centre"), groups, 1), texts, sets), "linkable")
+    tried, more = 0, 1
     while True:
         open_rows = store.save(_still_mixed(open_rows, groups, tried), "open")
         if open_rows.isEmpty():
             break
-        pairs = _next_pairs(open_rows, tried)
-        more = store.save(confirm_links(pairs, texts), "confirmed")
-        if not more.isEmpty():
-            links = links.union(more)
+        found = store.save(confirm_links(_next_pairs(open_rows, tried, more), texts), "confirmed")
+        if not found.isEmpty():
+            links = links.union(found)
             groups = store.save(connected_components(links, store), "groups")
-        tried *= 2
+        tried, more = tried + more, 32 * more
 
     by_set = sets.join(groups, F.col("rep") == F.col("node"), "left").select(
         "f1", "f2", F.coalesce("component", "rep").alias("component_id")
@@ -165,34 +180,74 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def _still_mixed(rows: DataFrame, groups: DataFrame, tried: int) -> DataFrame:
     """Members of the buckets that hold several components and more than ``tried`` + 1 members."""
-    now = rows.select("rep", "n", "sketch", "bucket").join(groups, F.col("rep") == F.col("node"), "left")
-    now = now.select("rep", "n", "sketch", "bucket", F.coalesce("component", "rep").alias("group"))
+    now = rows.drop("group").join(groups, F.col("rep") == F.col("node"), "left")
+    now = now.select(*[c for c in rows.columns if c != "group"], F.coalesce("component", "rep").alias("group"))
     mixed = now.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), F.count("*").alias("size"))
-    now = now.join(mixed.where(F.expr(f"g1 != g2 and size > {tried} + 1")).select("bucket"), "bucket")
-    return now.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("rep")) - 1)
+    return now.join(mixed.where(F.expr(f"g1 != g2 and size > {tried} + 1")).select("bucket"), "bucket")
+
 
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each text."""
+    for batch in batches:
+        for part in slices(batch):
+            sets = [shingle_set(t) for t in part.column("text").to_pylist()]
+            ids = np.repeat(part.column("doc_id").to_numpy(), [len(s) for s in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(sets).view(np.int64))], names=["doc", "shingle"])
+
+
+def _reaches(common: Column, n: Column, other: Column) -> Column:
+    """Whether sets of sizes ``n`` and ``other`` are similar enough if they have ``common`` shingles in common."""
+    return common * (100 + SIMILARITY_PCT) >= (n + other) * SIMILARITY_PCT
 
-def _may_link(a: Column, b: Column, n: Column) -> Column:
-    """Whether two sketches differ in no more bits than those of similar enough sets can.
 
-    Bins of unlike value differ in half of their bits. The limit lies 4.5
-    standard deviations above what sets at the least similarity show; small
-    sets fill fewer bins by themselves and so vary more.
+def _linkable(rows: DataFrame, texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Rows that can have further links in their bucket, with sketches, ``shared`` and their place among its centres.
+
+    A shingle that no other open text has is in no intersection. So a text
+    with many of its own, as a much changed copy or one that merely quotes a
+    common passage has, links with nothing and needs no comparison. Texts
+    with the smallest share of their own lie in the middle of their group
+    and are the first centres.
+    """
+    open_texts = texts.join(rows.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shingles = open_texts.mapInArrow(_spread, "doc long, shingle long")
+    alone = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc").alias("doc")).where("texts = 1")
+    own = alone.groupBy("doc").agg(F.count("*").alias("own"))
+    known = rows.join(own, F.col("rep") == F.col("doc"), "left").withColumn("shared", F.col("n") - F.coalesce("own", F.lit(0)))
+    bucket = Window.partitionBy("bucket")
+    partner = F.greatest(F.min("n").over(bucket), F.col("n") * SIMILARITY_PCT / 100)
+    known = known.withColumn("partner", partner).where(_reaches(F.col("shared"), F.col("n"), F.col("partner")))
+    place = F.row_number().over(bucket.orderBy((F.col("shared") / F.col("n")).desc(), "rep")) - 1
+    placed = known.select("rep", "n", "bucket", "shared", place.alias("place"))
+    return placed.join(sets.select("rep", "sketch", "parity"), "rep")
+
+
+def _unlike_bits(a: str, b: str, bits: int) -> Column:
+    return reduce(lambda x, y: x + y, [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(bits // 64)])
+
+
+def _may_link(n: Column, other: Column) -> Column:
+    """Whether two rows' sketches differ in no more bits than those of similar enough sets can.
+
+    The parity sketch has a strict limit, which is sharp for sets up to its
+    size. The sketch of the bins tells large sets apart: bins of unlike value
+    differ in half of their bits, and the limit lies 4.5 standard deviations
+    above what sets at the least similarity show; small sets fill fewer bins
+    by themselves and so vary more.
     """
-    total = 4 * BINS
-    bits = reduce(lambda x, y: x + y, [F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(total // 64)])
-    apart = 1 - SIMILARITY_PCT / 100
-    spread = F.sqrt(apart * (1 - apart) / 4 / F.least(n, F.lit(BINS)) + apart / 4 / total)
-    return bits <= total * (apart / 2 + 4.5 * spread)
+    strict = _unlike_bits("parity", "c_parity", PARITY_BITS) * (100 + SIMILARITY_PCT) <= (n + other) * (100 - SIMILARITY_PCT)
+    total, apart = 4 * BINS, 1 - SIMILARITY_PCT / 100
+    spread = F.sqrt(apart * (1 - apart) / 4 / F.least(n, other, F.lit(BINS)) + apart / 4 / total)
+    return strict & (_unlike_bits("sketch", "c_sketch", total) <= total * (apart / 2 + 4.5 * spread))
 
 
-def _next_pairs(rows: DataFrame, tried: int) -> DataFrame:
-    """Pairs of the next ``tried`` centres of each bucket with later members of other components and similar size."""
-    names = {"rep": "centre", "n": "cn", "place": "cp", "group": "cg", "sketch": "cs"}
-    centres = rows.where(F.col("place").between(tried, 2 * tried - 1)).withColumnsRenamed(names)
+def _next_pairs(rows: DataFrame, tried: int, more: int) -> DataFrame:
+    """Pairs of the next ``more`` centres of each bucket with later members of other components that may be similar enough."""
+    names = {"rep": "centre", "n": "cn", "place": "cp", "group": "cg", "sketch": "c_sketch", "parity": "c_parity", "shared": "c_shared"}
+    centres = rows.where(F.col("place").between(tried, tried + more - 1)).withColumnsRenamed(names)
     near = (F.col("place") > F.col("cp")) & (F.col("group") != F.col("cg"))
-    near &= F.least("n", "cn") * 100 >= F.greatest("n", "cn") * SIMILARITY_PCT
-    near &= _may_link(F.col("sketch"), F.col("cs"), F.least("n", "cn"))
+    near &= _reaches(F.least("n", "cn", "shared", "c_shared"), F.col("n"), F.col("cn"))
+    near &= _may_link(F.col("n"), F.col("cn"))
     joined = centres.withColumnRenamed("bucket", "b").join(rows, (F.col("b") == F.col("bucket")) & near)
     return joined.select("centre", F.col("rep").alias("member")).distinct()
 
