@@ -11,12 +11,20 @@ from furrow.session import new_store
 from furrow.sources.sinks import write_and_read
 
 
+# Rows go to Python tasks in batches of about this size, however long their texts are.
+BATCH_BYTES = 8_000_000
+
+
 class Store:
-    """Tables of one run under the cluster's shared folder; writing one cuts its lineage."""
+    """Tables of one run under the cluster's shared folder; writing one cuts its lineage.
+
+    Opening one also bounds the bytes of the session's Arrow batches.
+    """
 
     def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.path = new_store(spark, job)
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
         self._count = 0
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
