@@ -11,7 +11,7 @@ LENGTH = 400
 GRAM = 64
 # Grams that begin and end within a string of LENGTH bytes.
 _WINDOW = LENGTH - GRAM + 1
-# An anchor sees this much before it and LENGTH from it on: all strings of LENGTH bytes that hold its gram.
+# An anchor sees at most this much before it and LENGTH from it on: all strings of LENGTH bytes that hold its gram.
 BEFORE = LENGTH - GRAM
 
 _PLACE_BITS = np.uint64(31)
@@ -57,15 +57,16 @@ class Hashed:
         return mix((self.sums[GRAM:] - self.sums[:n]) * _POWERS.down[:n])
 
 
-def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places, gram hashes and hashes of all that each anchor sees, for a byte string.
+def anchors(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Places, gram hashes, hashes of what each anchor sees, and how far its strings begin before it: least and most.
 
     Every string of LENGTH bytes picks the gram in it with the least hash,
-    the first among equals; so equal strings pick the same one.
+    the first among equals; so equal strings pick the same one. The strings
+    that pick an anchor begin at neighbouring places, and it sees their bytes.
     """
     if len(data) < LENGTH:
         none = np.empty(0, np.uint64)
-        return none.astype(np.int64), none, none
+        return none.astype(np.int64), none, none, none.astype(np.int64), none.astype(np.int64)
     hashed = Hashed(data)
     grams = hashed.grams()
     keys = grams >> _PLACE_BITS << _PLACE_BITS | np.arange(len(grams), dtype=np.uint64)
@@ -74,7 +75,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ahead = np.minimum.accumulate(rows, axis=1).ravel()
     behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     count = len(grams) - _WINDOW + 1
-    least = np.minimum(behind[:count], ahead[_WINDOW - 1 : _WINDOW - 1 + count]) & _MASK
-    places = np.unique(least).astype(np.int64)
-    seen = hashed.parts(np.maximum(places - BEFORE, 0), np.minimum(places + LENGTH, len(data)))
-    return places, grams[places], seen
+    picked = (np.minimum(behind[:count], ahead[_WINDOW - 1 : _WINDOW - 1 + count]) & _MASK).astype(np.int64)
+    places, first = np.unique(picked, return_index=True)
+    last = np.append(first[1:], count) - 1
+    return places, grams[places], hashed.parts(first, last + LENGTH), places - last, places - first

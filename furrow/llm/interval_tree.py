@@ -15,8 +15,10 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(other.any(axis=1), other.argmax(axis=1), a.shape[1])
 
 
-def _order(rows: np.ndarray) -> np.ndarray:
-    return np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
+def _order(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Order of byte strings filled with zeros; of those that then look alike, shorter ones come first."""
+    by_length = np.argsort(lengths, kind="stable")
+    return by_length[np.argsort(np.ascontiguousarray(rows[by_length]).view(f"S{rows.shape[1]}").ravel(), kind="stable")]
 
 
 def intervals(prefixes: list[int]) -> Iterator[tuple[int, int, int]]:
@@ -36,7 +38,7 @@ def intervals(prefixes: list[int]) -> Iterator[tuple[int, int, int]]:
 
 
 def repeated_reach(before: np.ndarray, after: np.ndarray, n_before: np.ndarray, n_after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far the repeated strings of LENGTH bytes around each gram begin before it: least and most; (1, 0) for none.
+    """How far the repeated strings of LENGTH bytes around each gram begin before it: least and most; (LENGTH, -1) for none.
 
     ``after`` has the bytes from each gram on, ``before`` those in front of
     it, nearest first, with the numbers of bytes that exist. The suffixes
@@ -47,9 +49,9 @@ def repeated_reach(before: np.ndarray, after: np.ndarray, n_before: np.ndarray,
     """
     m = len(after)
     least, most = np.full(m, LENGTH), np.full(m, -1)
-    order = _order(after)
+    order = _order(after, n_after)
     left_rank = np.empty(m, np.int64)
-    left_rank[_order(before)] = np.arange(m)
+    left_rank[_order(before, n_before)] = np.arange(m)
     a, b = order[:-1], order[1:]
     prefixes = np.minimum(_common(after[a], after[b]), np.minimum(n_after[a], n_after[b]))
     for depth, first, last in intervals(prefixes.tolist()):
@@ -62,6 +64,4 @@ def repeated_reach(before: np.ndarray, after: np.ndarray, n_before: np.ndarray,
         hit = members[enough]
         most[hit] = np.maximum(most[hit], reach[enough])
         least[hit] = np.minimum(least[hit], LENGTH - depth)
-    none = most < 0
-    least[none], most[none] = 1, 0
     return least, most

@@ -18,7 +18,9 @@ from furrow.llm.store import Store, map_columns, slices
 GROUP = 20_000
 
 _ANCHOR = "doc long, print long, place int, gram long, seen long, low int, high int"
-_OPEN = "doc long, print long, place int, wanted boolean, low int, high int, core long, before binary, after binary"
+# An open anchor: covered already are strings that begin least to most bytes before it; asked are those from low to high.
+_OPEN = "doc long, print long, place int, least int, most int, wanted boolean, low int, high int, core long, before binary, after binary"
+_KINDS = [pa.int64(), pa.int64(), *[pa.int32()] * 3, pa.bool_(), *[pa.int32()] * 2, pa.int64(), *[pa.binary()] * 2]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -28,14 +30,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors of every text; low and high say how far repeated strings around one may begin before it."""
+    """Anchors of every text; low and high say how far the strings that pick one begin before it."""
     for batch in batches:
         for part in slices(batch):
             columns: list[list[np.ndarray]] = [[] for _ in range(7)]
             for doc, mark, text in zip(*(part.column(n).to_pylist() for n in ("doc", "print", "data"))):
-                places, grams, seen = anchors(np.frombuffer(text or b"", np.uint8))
+                places, grams, seen, low, high = anchors(np.frombuffer(text or b"", np.uint8))
                 if len(places):
-                    low, high = np.maximum(LENGTH - (len(text) - places), 0), np.minimum(places, BEFORE)
                     own = np.full(len(places), doc), np.full(len(places), mark), places, grams.view(np.int64), seen.view(np.int64), low, high
                     for column, values in zip(columns, own):
                         column.append(values)
@@ -51,11 +52,12 @@ def _surroundings(cols: dict) -> dict:
     for doc, mark, text, spots in zip(*(cols[n].to_pylist() for n in ("doc", "print", "data", "spots"))):
         for s in spots:
             place = s["place"]
-            row = doc, mark, place, s["wanted"], 0, BEFORE, s["gram"], text[max(place - BEFORE, 0) : place][::-1], text[place : place + LENGTH]
+            covered = (LENGTH, -1) if s["wanted"] else (0, BEFORE)
+            before, after = text[place - s["high"] : place][::-1], text[place : place - s["low"] + LENGTH]
+            row = doc, mark, place, *covered, s["wanted"], 0, BEFORE, s["gram"], before, after
             for column, value in zip(out.values(), row):
                 column.append(value)
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
-    return {n: pa.array(v, k) for (n, v), k in zip(out.items(), kinds)}
+    return {n: pa.array(v, k) for (n, v), k in zip(out.items(), _KINDS)}
 
 
 def _rows(parts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +67,7 @@ def _rows(parts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _core(before: bytes, after: bytes, low: int, high: int) -> int | None:
-    """Hash of what all strings that begin ``low`` to ``high`` bytes before the gram share; None where it does not exist."""
+    """Hash of what all strings that begin ``low`` to ``high`` bytes before the gram share; None where the anchor has no such string."""
     if len(before) < low or len(after) < LENGTH - high:
         return None
     data = np.frombuffer(before[:low][::-1] + after[: LENGTH - high], np.uint8)
@@ -73,25 +75,34 @@ def _core(before: bytes, after: bytes, low: int, high: int) -> int | None:
 
 
 def _decide(members: list[dict]) -> Iterator[tuple]:
-    """Covered ranges of a group's members, and for groups in several parts the halves that are still open."""
+    """Newly covered ranges of a group's members, and for groups in several parts the halves that are still open.
+
+    A member whose half is covered goes on only for others to be compared
+    with, so one of those that look alike there is enough.
+    """
     before, n_before = _rows([m["before"] for m in members], BEFORE)
     after, n_after = _rows([m["after"] for m in members], LENGTH)
     low, high, whole = members[0]["low"], members[0]["high"], members[0]["parts"] == 1
     if low == high:  # the shared core is the string itself
         least, most = np.full(len(members), low), np.full(len(members), low)
     else:
-        least, most = repeated_reach(before, after, n_before, n_after) if len(members) > 1 else (np.ones(1, int), np.zeros(1, int))
-    middle = (low + high) // 2
+        least, most = repeated_reach(before, after, n_before, n_after)
+    middle, shown = (low + high) // 2, set()
     for m, a, b in zip(members, least.tolist(), most.tolist()):
-        start, stop = (m["place"] - b, m["place"] - a + LENGTH) if a <= b else (None, None)
         key = m["doc"], m["print"], m["place"]
-        if start is not None and m["wanted"]:
-            yield *key, start, stop, None, None, None, None, None, None
+        known = min(a, m["least"]), max(b, m["most"])
+        if known != (m["least"], m["most"]):
+            yield *key, m["place"] - b, m["place"] - a + LENGTH, *[None] * 8
         if not whole and low < high:
             for x, y in ((low, middle), (middle + 1, high)):
                 core = _core(m["before"], m["after"], x, y)
-                if core is not None:
-                    yield *key, None, None, m["wanted"] and not a <= x <= y <= b, x, y, core, m["before"], m["after"]
+                if core is None:
+                    continue
+                sight = m["before"][:y], m["after"][: LENGTH - x]
+                wanted = known[0] > LENGTH - len(sight[1]) or known[1] < len(sight[0])
+                if wanted or (x, sight) not in shown:
+                    shown.add((x, sight))
+                    yield *key, None, None, *known, wanted, x, y, core, *sight
 
 
 _STEP = _OPEN.replace("place int, ", "place int, start int, stop int, ")
@@ -100,7 +111,7 @@ _STEP = _OPEN.replace("place int, ", "place int, start int, stop int, ")
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows come sorted by group; each group is decided as a whole."""
     names = [f.split()[0] for f in _STEP.split(", ")]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    kinds = [*_KINDS[:3], pa.int32(), pa.int32(), *_KINDS[3:]]
 
     def table(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
@@ -132,13 +143,13 @@ def repeated_ranges(docs: DataFrame, store: Store) -> DataFrame:
     surroundings of the same gram are sorted and compared.
     """
     found = store.save(_keyed(docs).drop("doc_id").mapInArrow(_anchors, _ANCHOR), "anchors")
-    one = [F.first(c).alias(c) for c in ("doc", "print", "place")]
+    one = [F.first(c).alias(c) for c in ("doc", "print", "place", "low", "high")]
     kinds = store.save(found.groupBy("gram", "seen").agg(F.count("*").alias("n"), *one), "surroundings")
-    whole = found.join(kinds.where("n > 1").select("gram", "seen"), ["gram", "seen"]).where("low <= high")
+    whole = found.join(kinds.where("n > 1").select("gram", "seen"), ["gram", "seen"])
     ranges = [whole.selectExpr("doc", "print", "place - high as start", f"place - low + {LENGTH} as stop")]
     mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1").select("gram")
     spots = kinds.join(mixed, "gram").groupBy("doc", "print").agg(
-        F.collect_list(F.struct("place", "gram", (F.col("n") == 1).alias("wanted"))).alias("spots")
+        F.collect_list(F.struct("place", "low", "high", "gram", (F.col("n") == 1).alias("wanted"))).alias("spots")
     )
     texts = _keyed(docs).drop("doc_id").join(spots, ["doc", "print"])
     rows = store.save(map_columns(texts.dropDuplicates(["doc", "print"]), _surroundings, _OPEN), "open")
