@@ -63,7 +63,9 @@ def _initial_state(readings: DataFrame, state: DataFrame | None) -> DataFrame:
     """Per device: the state before its first reading of this run.
 
     A device without carried state starts healthy with held = last_raw = its
-    first counter (0 when null) and no predecessor for the tips.
+    first counter (0 when null) and no predecessor for the tips. A healthy
+    device compares with held, a faulty one with last_raw. A seeded state has
+    no last counter; its tips start from held.
     """
     first = readings.groupBy("device_id").agg(F.min(F.struct(*ORDER, "counter"))["counter"].alias("x0"))
     fresh = F.coalesce(F.col("x0"), F.lit(0))
@@ -75,12 +77,13 @@ def _initial_state(readings: DataFrame, state: DataFrame | None) -> DataFrame:
             fresh.alias("init_held"),
             F.lit(None).cast("int").alias("init_prev"),
         )
-    carried = state.select("device_id", "held", "last_raw", "faulty", "last_counter", F.lit(True).alias("has_state"))
+    last_counter = F.col("last_counter" if "last_counter" in state.columns else "held").alias("last_counter")
+    carried = state.select("device_id", "held", "last_raw", "faulty", last_counter, F.lit(True).alias("has_state"))
     j = first.join(carried, "device_id", "left")
     has = F.col("has_state").isNotNull()
     return j.select(
         "device_id",
-        F.when(has, F.col("last_raw")).otherwise(fresh).alias("init_p"),
+        F.when(has & F.col("faulty"), F.col("last_raw")).when(has, F.col("held")).otherwise(fresh).alias("init_p"),
         F.when(has & F.col("faulty"), F.lit(0)).otherwise(F.lit(1)).alias("init_state"),
         F.when(has, F.col("held")).otherwise(fresh).alias("init_held"),
         F.when(has, F.col("last_counter")).alias("init_prev"),
@@ -301,15 +304,17 @@ def field_shapes(fields: DataFrame) -> DataFrame:
 def locate_points(points: DataFrame, fields: DataFrame, x: str = "lon", y: str = "lat") -> DataFrame:
     """Field containing each distinct (x, y); boundary counts as inside; lowest field_id wins.
 
-    Distinct positions are located once (gauges rarely move) with an
-    equi-join on grid cells and an exact even-odd test, then joined back.
+    Distinct positions are located once with an equi-join on grid cells and
+    an exact even-odd test, then joined back. Points without a position match
+    nothing; a hash of the row spreads them over the tasks of that join.
     """
     positions = points.select(x, y).where(F.col(x).isNotNull() & F.col(y).isNotNull()).distinct()
     cand = positions.withColumn("cell", geo.cell_of_point(F.col(x), F.col(y))).join(field_shapes(fields), "cell")
     hit = cand.where(geo.point_state(F.col(x), F.col(y), F.col("edges")) > 0)
     best = hit.groupBy(x, y).agg(F.min(F.struct("field_id", "unit", "farm", "zone", "field")).alias("f"))
-    located = best.select(x, y, "f.field_id", "f.unit", "f.farm", "f.zone", "f.field")
-    return points.join(located, [x, y], "left")
+    located = best.select(x, y, F.lit(0).cast("long").alias("__spread"), "f.field_id", "f.unit", "f.farm", "f.zone", "f.field")
+    spread = F.when(F.col(x).isNull() | F.col(y).isNull(), F.xxhash64(*points.columns)).otherwise(0)
+    return points.withColumn("__spread", spread).join(located, [x, y, "__spread"], "left").drop("__spread")
 
 
 def hourly_weather(readings: DataFrame) -> DataFrame:

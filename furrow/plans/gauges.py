@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from furrow.operators import gauges as ops
 from furrow.plans.rejects import error_rows
 from furrow.session import new_store
-from furrow.sources.sinks import write_and_read, write_table
-from furrow.sources.tables import collapse_replays, read_table
+from furrow.sources.sinks import path_exists, write_and_read, write_table
+from furrow.sources.tables import collapse_replays, latest_per_key, read_table
 
 UTC = dt.timezone.utc
 SEED_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=UTC)
@@ -256,6 +256,50 @@ def process(
     return cur, folded
 
 
+def last_run(spark: SparkSession, store: str) -> int:
+    """Number of the last finished run on the gauge tables in ``store``; 0 before the first."""
+    if not path_exists(spark, f"{store}/runs"):
+        return 0
+    return spark.read.parquet(f"{store}/runs").agg(F.max("run")).first()[0] or 0
+
+
+def _state(spark: SparkSession, store: str, run: int) -> DataFrame:
+    return spark.read.parquet(f"{store}/gauge_state/run={run}")
+
+
+def _parts(spark: SparkSession, store: str, name: str, run: int) -> DataFrame:
+    """Rows of a table that device refolds have not replaced."""
+    valid = _state(spark, store, run).select("device_id", "since_run")
+    rows = spark.read.parquet(f"{store}/{name}").where(F.col("run") <= run)
+    return rows.join(valid, "device_id").where("run >= since_run").drop("run", "since_run")
+
+
+def current_readings(spark: SparkSession, store: str) -> DataFrame:
+    """Curated readings after the last finished run."""
+    return _parts(spark, store, "gauge_readings_curated", last_run(spark, store))
+
+
+def current_errors(spark: SparkSession, store: str) -> DataFrame:
+    """Rejected deltas after the last finished run."""
+    return _parts(spark, store, "delta_errors", last_run(spark, store))
+
+
+def current_hourly(spark: SparkSession, store: str, name: str = "hourly_weather") -> DataFrame:
+    """Hourly weather after the last finished run: of each device and hour the row written last."""
+    rows = spark.read.parquet(f"{store}/{name}").where(F.col("run") <= last_run(spark, store))
+    return latest_per_key(rows, ["device_id", "hour"], "run").drop("run")
+
+
+def _finish(spark: SparkSession, store: str, run: int, cur: DataFrame, hourly: DataFrame, state: DataFrame) -> DataFrame:
+    """Write what a run adds beside its readings, and log the run last, which makes its rows count."""
+    hourly = write_and_read(spark, hourly, f"{store}/hourly_weather/run={run}")
+    write_table(hourly.select(*HOURLY_SUMMARY_COLUMNS), f"{store}/hourly_summary/run={run}")
+    write_table(cur.where("rejected").select("reading_id", "device_id", "ts", "delta"), f"{store}/delta_errors/run={run}")
+    write_table(state, f"{store}/gauge_state/run={run}")
+    write_table(spark.range(run, run + 1).select(F.col("id").alias("run")), f"{store}/runs", mode="append")
+    return current_readings(spark, store)
+
+
 def run_gauge_job(
     spark: SparkSession,
     readings_df: DataFrame,
@@ -264,29 +308,49 @@ def run_gauge_job(
     store: str,
     state: DataFrame | None = None,
 ) -> DataFrame:
-    """Process readings and write every gauge table into ``store``.
-
-    Writes the curated readings, the full and summary hourly tables, the
-    rejected deltas, the per-device state for the next run, and the pending
-    queue without the processed readings. Returns the curated readings.
+    """Add readings to the gauge tables in ``store`` and return all curated readings there.
+
+    The tables are the curated readings, the full and summary hourly tables,
+    the rejected deltas and the counter state of every device. Each run adds
+    a part of its own, so a stopped run leaves no trace. However readings are
+    split into runs, the tables end up the same: stored readings are not
+    added again, devices go on from their stored state, hours are computed
+    from all their readings, and a device with a reading older than its
+    newest stored one is folded again from its first. ``state`` seeds the
+    counters of the first run.
     """
-    cur, _ = process(readings_df, devices, fields, state)
-    cur = write_and_read(spark, cur, f"{store}/gauge_readings_curated")
-    hourly = write_and_read(spark, ops.hourly_weather(cur), f"{store}/hourly_weather")
-    write_table(hourly.select(*HOURLY_SUMMARY_COLUMNS), f"{store}/hourly_summary")
-    write_table(cur.where("rejected").select("reading_id", "device_id", "ts", "delta"), f"{store}/delta_errors")
-    write_table(
-        cur.groupBy("device_id").agg(
-            F.max(F.struct(*ops.ORDER, "held", "counter_raw", "faulty", "counter")).alias("s")
-        ).select(
-            "device_id", "s.held", F.col("s.counter_raw").alias("last_raw"), "s.faulty",
-            F.col("s.counter").alias("last_counter"), F.col("s.ts").alias("last_ts"),
-            F.col("s.reading_id").alias("last_reading_id"),
-        ),
-        f"{store}/gauge_state",
-    )
-    write_table(readings_df.join(cur.select("reading_id"), "reading_id", "left_anti"), f"{store}/gauge_pending")
-    return cur
+    last = last_run(spark, store)
+    run = last + 1
+    if last == 0:
+        cur = write_and_read(spark, process(readings_df, devices, fields, state)[0], f"{store}/gauge_readings_curated/run={run}")
+        ends = ops.end_state(cur).withColumn("since_run", F.lit(run))
+        return _finish(spark, store, run, cur, ops.hourly_weather(cur), ends)
+
+    stored, known = current_readings(spark, store), _state(spark, store, last)
+    ends = known.select("device_id", F.struct(F.col("last_ts").alias("ts"), F.col("last_reading_id").alias("reading_id")).alias("end"))
+    behind = F.coalesce(F.struct(*ops.ORDER) <= F.col("end"), F.lit(False))
+    placed = readings_df.join(ends, "device_id", "left").withColumn("behind", behind).drop("end")
+    # Only readings behind their device's newest can be stored already.
+    old = placed.where("behind").join(stored.select("reading_id"), "reading_id", "left_anti")
+    new = write_and_read(spark, placed.where("not behind").unionByName(old), f"{store}/queue/run={run}")
+    late = new.where("behind").select("device_id").distinct()
+    new = new.drop("behind")
+
+    columns = [F.col("counter_raw").alias("counter") if c == "counter" else F.col(c) for c in readings_df.columns]
+    history = stored.join(late, "device_id", "left_semi").select(*columns)
+    cur, _ = process(new.unionByName(history), devices, fields, known.join(late, "device_id", "left_anti"))
+    cur = write_and_read(spark, cur, f"{store}/gauge_readings_curated/run={run}")
+
+    hour = F.date_trunc("hour", "local_ts").cast("timestamp_ntz")
+    touched = new.join(late, "device_id", "left_anti").select("device_id", hour.alias("hour")).distinct()
+    since = F.lit(touched.agg(F.min("hour").cast("string")).first()[0]).cast("timestamp_ntz")
+    earlier = stored.where(F.col("local_ts") >= since).withColumn("hour", hour).join(touched, ["device_id", "hour"], "left_semi")
+    hourly = ops.hourly_weather(cur.unionByName(earlier.select(*cur.columns)))
+
+    since_run = known.join(late, "device_id", "left_anti").select("device_id", "since_run")
+    moved = ops.end_state(cur).join(since_run, "device_id", "left").withColumn("since_run", F.coalesce("since_run", F.lit(run)))
+    absent = known.join(moved.select("device_id"), "device_id", "left_anti")
+    return _finish(spark, store, run, cur, hourly, moved.unionByName(absent))
 
 
 def process_gauges(spark: SparkSession, base: str) -> DataFrame:
@@ -389,38 +453,23 @@ def replay(
     mid-series), so late and corrected readings take their place in order.
     Readings, hourly and error rows of those devices at or after the start of
     the hour are replaced; all other rows are kept. The device state becomes
-    the refolded end state. Every table is written as a new version beside
-    the old one, then read back. Returns the readings after the replay.
+    the refolded end state. The replay is a run of its own on the tables, and
+    later runs build on it. Returns the readings after the replay.
     """
     start = F.lit(since_local.replace(minute=0, second=0, microsecond=0)).cast("timestamp_ntz")
     ids = chosen.select("device_id").distinct()
-    history = raw.join(ids, "device_id", "left_semi")
-    refolded, _ = process(history, devices, fields, None)
-    refolded = write_and_read(spark, refolded, f"{store}/replay/refolded")
-    in_scope = F.col("local_ts") >= start
-
-    def chosen_rows(df: DataFrame) -> DataFrame:
-        return df.join(ids.withColumn("__chosen", F.lit(True)), "device_id", "left")
-
-    old = spark.read.parquet(f"{store}/gauge_readings_curated")
-    kept = chosen_rows(old).where(F.col("__chosen").isNull() | ~in_scope).drop("__chosen")
-    readings_after = kept.unionByName(refolded.where(in_scope).select(*kept.columns))
-    readings_after = write_and_read(spark, readings_after, f"{store}/replay/gauge_readings_curated")
-
-    hourly_old = spark.read.parquet(f"{store}/hourly_weather")
-    hour_in_scope = F.col("hour") >= start
-    hourly_kept = chosen_rows(hourly_old).where(F.col("__chosen").isNull() | ~hour_in_scope).drop("__chosen")
-    hourly_new = ops.hourly_weather(refolded.where(in_scope))
-    hourly_after = write_and_read(
-        spark, hourly_kept.unionByName(hourly_new.select(*hourly_kept.columns)), f"{store}/replay/hourly_weather"
-    )
-    write_table(hourly_after.select(*HOURLY_SUMMARY_COLUMNS), f"{store}/replay/hourly_summary")
-    errors = readings_after.where("rejected").select("reading_id", "device_id", "ts", "delta")
-    write_table(errors, f"{store}/replay/delta_errors")
-    state_old = spark.read.parquet(f"{store}/gauge_state")
-    state_new = ops.end_state(refolded).select(*state_old.columns)
-    write_table(state_old.join(ids, "device_id", "left_anti").unionByName(state_new), f"{store}/replay/gauge_state")
-    return readings_after
+    last = last_run(spark, store)
+    run = last + 1
+    refolded, _ = process(raw.join(ids, "device_id", "left_semi"), devices, fields, None)
+    refolded = write_and_read(spark, refolded, f"{store}/refolded/run={run}")
+    in_scope = F.coalesce(F.col("local_ts") >= start, F.lit(False))
+
+    fresh = refolded.where(in_scope)
+    kept = current_readings(spark, store).join(ids, "device_id", "left_semi").where(~in_scope)
+    cur = write_and_read(spark, fresh.unionByName(kept), f"{store}/gauge_readings_curated/run={run}")
+    others = _state(spark, store, last).join(ids, "device_id", "left_anti")
+    ends = ops.end_state(refolded).withColumn("since_run", F.lit(run))
+    return _finish(spark, store, run, cur, ops.hourly_weather(fresh), ends.unionByName(others))
 
 
 def replay_gauges(spark: SparkSession, base: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import events, gauges, inbox, orders
 from furrow.plans import feeds, telemetry
+from furrow.plans import gauges as gauge_plan
 from furrow.plans import inbox as inbox_plan
 from furrow.plans import orders as order_plan
 from furrow.session import new_store
@@ -66,3 +67,29 @@ def test_second_sync_sends_no_commands(spark, sf0001):
     first = spark.read.parquet(f"{store}/1/outbox")
     assert first.where(F.size(F.split("command", " ")) != 6).isEmpty()
     assert spark.read.parquet(f"{store}/2/outbox").isEmpty()
+
+
+def test_gauge_tables_do_not_depend_on_the_split_into_runs(spark, sf0001):
+    raw = gauge_plan.readings(spark, sf0001)
+    devices, fields = read_table(spark, sf0001, "gauge_devices"), read_table(spark, sf0001, "field_polygons")
+    early = raw.where(F.col("received_at") < F.lit(dt.datetime(2026, 4, 15, tzinfo=dt.timezone.utc)))
+    tables = []
+    for runs in ([raw], [early, raw, early]):
+        store = new_store(spark, "test")
+        for part in runs:
+            gauge_plan.run_gauge_job(spark, part, devices, fields, store)
+        state = spark.read.parquet(f"{store}/gauge_state/run={len(runs)}").drop("since_run")
+        found = gauge_plan.current_readings(spark, store), gauge_plan.current_hourly(spark, store), gauge_plan.current_errors(spark, store), state
+        tables.append(found)
+    for once, split in zip(*tables):
+        assert once.count() == split.count()
+        assert once.exceptAll(split.select(*once.columns)).isEmpty()
+
+
+def test_seeded_state_is_held_against_the_first_reading(spark):
+    day = dt.datetime(2026, 1, 1)
+    rows = [(i, "g", day + dt.timedelta(hours=i), c) for i, c in enumerate([7, 12])]
+    readings = spark.createDataFrame(rows, "reading_id long, device_id string, ts timestamp, counter int")
+    state = spark.createDataFrame([("g", 10, 5, False)], "device_id string, held int, last_raw int, faulty boolean")
+    got = gauges.fold_counters(readings, state).orderBy("ts").collect()
+    assert [(r.counter, r.faulty, r.prev_counter) for r in got] == [(10, True, 10), (10, False, 10)]
