@@ -8,8 +8,6 @@ higher-order function over that array, so the work stays in the JVM.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,9 +102,7 @@ def lon_scale(lat: Column) -> Column:
     return F.lit(METRES_PER_DEG_LON) * F.cos(F.radians(lat))
 
 
-def margin_deg(metres: float, lat_abs_max: float = 80.0) -> tuple[float, float]:
-    """A margin of ``metres`` in degrees of (longitude, latitude), safe up to ``lat_abs_max``."""
-    return (
-        metres / (METRES_PER_DEG_LON * math.cos(math.radians(lat_abs_max))),
-        metres / METRES_PER_DEG_LAT,
-    )
+def margin_deg(metres: float, lat: Column) -> tuple[Column, Column]:
+    """A margin of ``metres`` in degrees of (longitude, latitude) at latitude ``lat``, rounded up."""
+    metres *= 1.0 + 1e-6
+    return F.lit(metres) / lon_scale(lat), F.lit(metres / METRES_PER_DEG_LAT)

@@ -80,14 +80,15 @@ def assign_events(pieces: DataFrame, events: DataFrame, keep_columns: bool = Fal
     Candidates share tenant and grouping operation and contain the piece's
     [start, end]; the latest event start wins, then the highest event_id.
     Located pieces join on the full event key; unlocated ones on (tenant,
-    operation). Returns (segment_id, part_no, event_id), or every piece
+    operation, day), with one row per day that an event covers. Returns (segment_id, part_no, event_id), or every piece
     column plus event_id with ``keep_columns``.
     """
     ev = events.select("event_id", *EVENT_KEY, F.col("start_ts").alias("e_start"), F.col("end_ts").alias("e_end"))
     contained = (F.col("e_start") <= F.col("start_ts")) & (F.col("end_ts") <= F.col("e_end"))
     located = pieces.where(F.col("field_id").isNotNull()).join(ev, EVENT_KEY).where(contained)
-    loose = pieces.where(F.col("field_id").isNull()).join(
-        ev.drop("field_id"), ["tenant_id", "event_operation_id"]
+    days = F.explode(F.sequence(F.to_date("e_start"), F.to_date("e_end"))).alias("day")
+    loose = pieces.where(F.col("field_id").isNull()).withColumn("day", F.to_date("start_ts")).join(
+        ev.drop("field_id").where("e_start <= e_end").select("*", days), ["tenant_id", "event_operation_id", "day"]
     ).where(contained)
     cand = located.select("segment_id", "part_no", "e_start", "event_id").unionByName(
         loose.select("segment_id", "part_no", "e_start", "event_id")

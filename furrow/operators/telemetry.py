@@ -150,7 +150,7 @@ def candidates(drawn: DataFrame, fields: DataFrame, margin_m: float = 0.0) -> Da
     (tenant, level, cell); while Spark broadcasts those, the result keeps
     the segments' partitioning by segment_id.
     """
-    mx, my = geo.margin_deg(margin_m) if margin_m else (0.0, 0.0)
+    mx, my = geo.margin_deg(margin_m, F.col("y0")) if margin_m else (0.0, 0.0)
     lo_x, lo_y = F.least("x0", "x1") - mx, F.least("y0", "y1") - my
     hi_x, hi_y = F.greatest("x0", "x1") + mx, F.greatest("y0", "y1") + my
     cells = sized(field_cells(fields))

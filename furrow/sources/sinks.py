@@ -22,3 +22,18 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def read_version(spark: SparkSession, path: str, schema) -> tuple[int, DataFrame]:
+    """Number and rows of the newest finished version of the table at ``path``; 0 and no rows before the first."""
+    if not path_exists(spark, f"{path}/finished"):
+        return 0, spark.createDataFrame([], schema)
+    number = spark.read.parquet(f"{path}/finished").groupBy().max("id").first()[0]
+    return number, spark.read.schema(schema).parquet(f"{path}/v={number}")
+
+
+def write_version(spark: SparkSession, df: DataFrame, path: str, number: int) -> DataFrame:
+    """Write version ``number`` of the table at ``path``; it counts once it is complete."""
+    written = write_and_read(spark, df, f"{path}/v={number}")
+    write_table(spark.range(number, number + 1), f"{path}/finished", mode="append")
+    return written

@@ -93,3 +93,25 @@ def test_seeded_state_is_held_against_the_first_reading(spark):
     state = spark.createDataFrame([("g", 10, 5, False)], "device_id string, held int, last_raw int, faulty boolean")
     got = gauges.fold_counters(readings, state).orderBy("ts").collect()
     assert [(r.counter, r.faulty, r.prev_counter) for r in got] == [(10, True, 10), (10, False, 10)]
+
+
+def test_supplies_and_links_build_on_stored_ones(spark):
+    store, day = new_store(spark, "test"), dt.datetime(2026, 1, 1)
+    schema = "target string, envelope_id long, supply_id long, component_id long, label string, measure_unit string, inserted_at timestamp, updated_at timestamp"
+    first = [("supply", i, i, None, f"s{i}", "kg", day, day) for i in (1, 2)] + [("component", 3, 1, 2, None, None, None, None)]
+    second = [("supply", 4, 2, None, "new", "kg", day, day), ("supply", 5, 3, None, "s3", "l", day, day)]
+    for rows in (first, second):
+        accepted = spark.createDataFrame(rows, schema)
+        supplies = inbox_plan.update_supplies(spark, accepted, store)
+        links = inbox_plan.update_components(spark, accepted, supplies, store)
+    assert {(r.supply_id, r.label) for r in supplies.collect()} == {(1, "s1"), (2, "new"), (3, "s3")}
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+
+
+def test_unlocated_piece_takes_the_latest_event_then_the_highest_id(spark):
+    at = lambda day, hour=0: dt.datetime(2026, 1, day, hour)
+    found = [(1, 1, 10, 5, at(1), at(9)), (2, 1, 11, 5, at(3), at(9)), (3, 1, 12, 5, at(3), at(8)), (4, 1, 13, 5, at(4, 12), at(9)), (5, 2, 14, 5, at(4), at(9))]
+    stored = spark.createDataFrame(found, "event_id long, tenant_id long, field_id long, event_operation_id long, start_ts timestamp, end_ts timestamp")
+    rows = [(1, 0, 1, None, 5, at(4), at(4, 1)), (2, 0, 1, None, 5, at(8, 23), at(9)), (3, 0, 1, None, 5, at(9), at(9, 1)), (4, 0, 1, 10, 5, at(4), at(4, 1))]
+    pieces = spark.createDataFrame(rows, "segment_id long, part_no int, tenant_id long, field_id long, event_operation_id long, start_ts timestamp, end_ts timestamp")
+    assert {r.segment_id: r.event_id for r in events.assign_events(pieces, stored).collect()} == {1: 3, 2: 4, 3: None, 4: 1}

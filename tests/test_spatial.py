@@ -95,3 +95,13 @@ def test_nearby_distances(drawn, fields):
     assert math.isclose(got[(18, 1)], 4.9, abs_tol=0.05)
     assert (19, 1) not in got
     assert (12, 1) not in got and (16, 1) not in got
+
+
+def test_nearby_at_high_latitude(spark):
+    schema = "field_id long, tenant_id long, unit string, farm string, zone string, field string, rings array<array<struct<x:double,y:double>>>"
+    north = spark.createDataFrame([(1, 1, "u", "f", "z", "N", [square(10.0, 85.0, 10.001, 85.001)])], schema)
+    west = 10.0 - 8.0 / (111320 * math.cos(math.radians(85.0002)))
+    rows = [(1, 1, west, 85.0002, west, 85.0008), (2, 1, west - 0.0005, 85.0002, west - 0.0005, 85.0008)]
+    drawn = ops.draw(spark.createDataFrame(rows, "segment_id long, tenant_id long, start_lon double, start_lat double, end_lon double, end_lat double"))
+    got = {r.segment_id: r.distance_m for r in ops.nearby(drawn, north).collect()}
+    assert set(got) == {1} and math.isclose(got[1], 8.0, abs_tol=0.05)
