@@ -166,3 +166,25 @@ def ndvi_features(evolution: DataFrame, fields: DataFrame) -> DataFrame:
         ).alias("properties"),
     )
     return joined.select("rn", *FIELD_KEY, "source", "day", "field_id", F.to_json(feature).alias("feature"))
+
+
+def operation_effects(periods: DataFrame, ndvi: DataFrame, max_cloud: float) -> DataFrame:
+    """The field's vegetation index on the last day before and the first day after each worked period.
+
+    A day's index is the mean over its images with at most ``max_cloud``
+    percent cloud. A field's days are gathered into one list, which is
+    bounded by the calendar. ``change`` is in percent of the index before;
+    it is null without both days or where the index before is 0.
+    """
+    clear = ndvi.where((F.col("cloud_pct") <= F.lit(max_cloud)) & F.col("mean").isNotNull())
+    daily = clear.groupBy(*FIELD_KEY, F.to_date("ts").alias("day")).agg(F.avg("mean").alias("ndvi"))
+    days = daily.groupBy(*FIELD_KEY).agg(F.array_sort(F.collect_list(F.struct("day", "ndvi"))).alias("ndvi_days"))
+    before = F.try_element_at(F.filter("ndvi_days", lambda d: d["day"] < F.col("start_day")), F.lit(-1))
+    after = F.try_element_at(F.filter("ndvi_days", lambda d: d["day"] > F.col("end_day")), F.lit(1))
+    found = periods.join(days, FIELD_KEY, "left").withColumn("b", before).withColumn("a", after)
+    change = F.try_divide(100.0 * (F.col("a.ndvi") - F.col("b.ndvi")), F.col("b.ndvi"))
+    return found.select(
+        *FIELD_KEY, "operation_id", "start_day", "end_day",
+        F.col("b.day").alias("before_day"), F.col("b.ndvi").alias("ndvi_before"),
+        F.col("a.day").alias("after_day"), F.col("a.ndvi").alias("ndvi_after"), change.alias("change"),
+    )

@@ -9,7 +9,10 @@ its many timestamps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.timefmt import parse_text_ts
@@ -55,9 +58,15 @@ def latest_staged(resolved: DataFrame, feed: str) -> DataFrame:
     return latest_per_key(rows.select("staging_id", *key, *measures), key, "staging_id")
 
 
+def _same_key(right: DataFrame, key: list[str]) -> tuple[DataFrame, Column]:
+    """``right`` with its key columns renamed, and the condition that joins them; nulls are equal."""
+    cond = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in key])
+    return right.withColumnsRenamed({k: f"__{k}" for k in key}), cond
+
+
 def upsert(target: DataFrame, latest: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
     """Replace target rows whose key is staged and insert new keys; keep the rest."""
-    kept = target.join(latest.select(*key), key, "left_anti")
+    kept = target.join(*_same_key(latest.select(*key), key), "left_anti")
     return kept.select(*columns).unionByName(latest.select(*columns))
 
 
@@ -79,7 +88,7 @@ def merge_ndvi(target: DataFrame, resolved: DataFrame, next_id: int) -> DataFram
     columns = ["obs_id", *key, *[m for m in FEED_MEASURES["ndvi"] if m not in key]]
     latest = latest_staged(resolved, "ndvi")
     ids = target.select(*key, "obs_id")
-    matched = latest.join(ids, key, "left")
+    matched = latest.join(*_same_key(ids, key), "left").select(*latest.columns, "obs_id")
     new_rows = matched.where(F.col("obs_id").isNull()).withColumn(
         "obs_id", F.lit(next_id) + F.monotonically_increasing_id()
     )

@@ -19,6 +19,7 @@ NDVI_TO = dt.datetime(2026, 7, 1, tzinfo=UTC)
 NDVI_FIRST_ROW = 101
 NDVI_LAST_ROW = 600
 PERIOD_MAX_GAP_DAYS = 5
+EFFECT_MAX_CLOUD = 20.0
 SEARCH_FROM = dt.datetime(2026, 1, 1, tzinfo=UTC)
 SEARCH_TO = dt.datetime(2026, 6, 30, 23, 59, 59, tzinfo=UTC)
 SEARCH_CLOUD_LO = 0.0
@@ -92,6 +93,21 @@ SELECT unit, farm, zone, field, operation_id, min(day) AS start_day, max(day) AS
 FROM numbered GROUP BY unit, farm, zone, field, operation_id, p
 """
 
+OPERATION_EFFECTS_SQL = f"""
+WITH periods AS ({OPERATION_PERIODS_SQL}), daily AS (
+  SELECT unit, farm, zone, field, CAST(timezone('UTC', ts) AS DATE) AS day, avg(mean) AS ndvi
+  FROM ndvi_history WHERE cloud_pct <= 20 AND mean IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT p.unit, p.farm, p.zone, p.field, p.operation_id, p.start_day, p.end_day,
+         max(d.day) FILTER (d.day < p.start_day) AS before_day,
+         arg_max(d.ndvi, d.day) FILTER (d.day < p.start_day) AS ndvi_before,
+         min(d.day) FILTER (d.day > p.end_day) AS after_day,
+         arg_min(d.ndvi, d.day) FILTER (d.day > p.end_day) AS ndvi_after
+  FROM periods p LEFT JOIN daily d USING (unit, farm, zone, field) GROUP BY ALL
+)
+SELECT *, CASE WHEN ndvi_before <> 0 THEN 100 * (ndvi_after - ndvi_before) / ndvi_before END AS change FROM pairs
+"""
+
 
 def _busiest_polygon(spark: SparkSession, base: str) -> str:
     """The provider polygon the search report is run for: the one with the most stored images (smallest id on ties)."""
@@ -136,3 +152,11 @@ def operation_days(spark: SparkSession, base: str) -> DataFrame:
 def operation_periods(spark: SparkSession, base: str) -> DataFrame:
     """Worked periods per field and operation, split by gaps over five days."""
     return ops.operation_periods(operation_days(spark, base), PERIOD_MAX_GAP_DAYS)
+
+
+def operation_effects(
+    spark: SparkSession, base: str, max_gap: int = PERIOD_MAX_GAP_DAYS, max_cloud: float = EFFECT_MAX_CLOUD
+) -> DataFrame:
+    """Vegetation index before and after every worked period of a field."""
+    periods = ops.operation_periods(operation_days(spark, base), max_gap)
+    return ops.operation_effects(periods, read_table(spark, base, "ndvi_history"), max_cloud)

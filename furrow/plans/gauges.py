@@ -482,3 +482,23 @@ def replay_gauges(spark: SparkSession, base: str) -> DataFrame:
     run_gauge_job(spark, first, devices, fields, store)
     late = raw.where(F.col("received_at") >= F.lit(FIRST_RUN_RECEIVED_BEFORE)).select("device_id").distinct()
     return replay(spark, raw, devices, fields, store, late, REPLAY_SINCE_LOCAL).select(*PROCESS_COLUMNS)
+
+
+def take_over(spark: SparkSession, raw: DataFrame, devices: DataFrame, store: str, cutoff: dt.datetime) -> DataFrame:
+    """Rain of the readings received from ``cutoff`` on; earlier ones only seed each gauge's counter.
+
+    Writes the rain rows, the rejected readings and every gauge's end state,
+    from which the next run goes on, into ``store``.
+    """
+    seed = ops.seed_state(raw, cutoff).fillna(0, ["held", "last_raw"])
+    folded = ops.fold_counters(raw.where(F.col("received_at") >= F.lit(cutoff)), seed)
+    rain = write_and_read(spark, ops.calibrate(ops.tips_from(folded), ops.rain_factor(devices)), f"{store}/rain")
+    write_table(rain.where("rejected").select("reading_id", "device_id", "ts", "delta"), f"{store}/delta_errors")
+    write_table(ops.end_state(rain), f"{store}/gauge_state")
+    return rain
+
+
+def take_over_gauges(spark: SparkSession, base: str, cutoff: dt.datetime = FIRST_RUN_RECEIVED_BEFORE) -> DataFrame:
+    """Start measuring rain in May 2026: counters seeded from earlier readings, then the pending ones."""
+    rain = take_over(spark, readings(spark, base), _devices(spark, base), new_store(spark, "take_over_gauges"), cutoff)
+    return rain.select("reading_id", "device_id", "ts", "counter", "tips", "rejected", "rain_mm")

@@ -188,14 +188,15 @@ def store_pieces(spark: SparkSession, segments: DataFrame, fields: DataFrame, pi
     )
     if path_exists(spark, pieces_path):
         days = [r.start_day for r in candidates.select("start_day").distinct().collect()]
-        stored = spark.read.parquet(pieces_path).where(F.col("start_day").isin(days))
+        stored = spark.read.schema(candidates.schema).parquet(pieces_path).where(F.col("start_day").isin(days))
     else:
         stored = spark.createDataFrame([], candidates.schema)
     # Range-partitioned on start time, each task holds a run of whole days, so a
     # day is written as a few files instead of one small file per task.
     new = insert_new_pieces(stored, candidates).repartitionByRange("start_ts")
     write_table(new, pieces_path, partition_by=["start_day"], mode="append")
-    return spark.read.parquet(pieces_path)
+    # A partitioned table without rows has no file to take the schema from.
+    return spark.read.schema(candidates.schema).parquet(pieces_path)
 
 
 def pieces_table(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:

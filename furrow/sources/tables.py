@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +47,12 @@ def latest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
         .agg(F.max_by(packed, F.col(order_col)).alias("__row"))
         .select("__row.*")
     )
+
+
+def by_month(df: DataFrame, column: str) -> Iterator[tuple[dt.date, DataFrame]]:
+    """The UTC months of a timestamp column that have rows, in order, each with its rows."""
+    month = F.trunc(F.to_date(column), "month")
+    for row in df.where(F.col(column).isNotNull()).select(month.alias("m")).distinct().orderBy("m").collect():
+        lo = dt.datetime(row.m.year, row.m.month, 1, tzinfo=dt.timezone.utc)
+        hi = (lo + dt.timedelta(days=31)).replace(day=1)
+        yield row.m, df.where((F.col(column) >= F.lit(lo)) & (F.col(column) < F.lit(hi)))
