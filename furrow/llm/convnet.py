@@ -146,14 +146,18 @@ class ConvNet:
         grads += [back.sum(axis=0), active.T @ error]
         return grads, np.concatenate(touched), np.concatenate(moves)
 
-    def calibrate(self, docs: list[np.ndarray], labels: np.ndarray) -> None:
-        """Fit slope and offset of the score on rows not used in training, by bounded Newton steps with a prior."""
+    def calibrate(self, docs: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
+        """Fit slope and offset of the score on rows not used in training, by bounded Newton steps with a prior.
+
+        ``weights`` has the weight of a row of label 0 and of label 1; only their ratio counts.
+        """
         x = np.stack([np.clip(self.logits(docs).astype(np.float64), -15, 15), np.ones(len(docs))], axis=1)
         target, w = np.where(labels > 0, 0.98, 0.02), np.array([1.0, 0.0])
+        share = weights[labels] / weights[labels].mean()
         for _ in range(100):
             p = 1 / (1 + np.exp(-x @ w))
-            gradient = x.T @ (p - target) + 4 * (w - [1, 0])
-            curve = (x * (p * (1 - p))[:, None]).T @ x + 4 * np.eye(2)
+            gradient = x.T @ (share * (p - target)) + 4 * (w - [1, 0])
+            curve = (x * (share * p * (1 - p))[:, None]).T @ x + 4 * np.eye(2)
             step = np.clip(np.linalg.solve(curve, gradient), -0.3, 0.3)
             w -= step
             if np.abs(step).max() < 1e-6:
