@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
+from math import isqrt
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.llm.html_blocks import ARTICLE, FRAME, blocks
+from furrow.llm.html_blocks import ARTICLE, FRAME, OPEN, blocks
 from furrow.llm.store import slices
 
 # Pages between two cuts of the address order, on average, while there are fewer than CUTS of them.
@@ -26,43 +28,69 @@ _SCHEMA = "page_id long, url string, text string, n_chars long"
 
 
 def common_lines(a: list[str], b: list[str]) -> list[int]:
-    """Places in ``a`` of a longest common subsequence with ``b``."""
+    """Places in ``a`` of a longest common subsequence with ``b``.
+
+    One number holds a row of the comparison, a bit for each line of ``b``,
+    so long tables of equal cells stay cheap. Of many rows only some are
+    kept, and those between are made again on the way back.
+    """
+    known = set(a)
     places: dict[str, list[int]] = {}
-    for j, line in enumerate(b):
+    for j, line in enumerate(line for line in b if line in known):
         places.setdefault(line, []).append(j)
-    ends: list[int] = []
-    tails: list[tuple] = []
-    for i, line in enumerate(a):
-        for j in reversed(places.get(line, ())):
-            k = bisect_left(ends, j)
-            link = (i, tails[k - 1] if k else None)
-            if k == len(ends):
-                ends.append(j)
-                tails.append(link)
-            else:
-                ends[k], tails[k] = j, link
-    out, link = [], tails[-1] if tails else None
-    while link:
-        out.append(link[0])
-        link = link[1]
+    at = [i for i, line in enumerate(a) if line in places]
+    j = sum(map(len, places.values()))
+    full, step = (1 << j) - 1, isqrt(len(at)) + 1
+
+    @lru_cache(64)
+    def bits(line: str) -> int:
+        return sum(1 << j for j in places[line])
+
+    def rows(row: int, part: list[int]) -> Iterator[int]:
+        yield row
+        for i in part:
+            same = row & bits(a[i])
+            row = (row + same | row - same) & full
+            yield row
+
+    parts = [at[k : k + step] for k in range(0, len(at), step)]
+    firsts = [full]
+    for part in parts:
+        firsts.append(deque(rows(firsts[-1], part), 1)[0])
+    out = []
+    for part, first in zip(parts[::-1], firsts[-2::-1]):
+        table, i = list(rows(first, part)), len(part)
+        while i and j:
+            if table[i] >> (j - 1) & 1:
+                j -= 1
+                continue
+            i -= 1
+            if table[i] >> (j - 1) & 1:
+                j -= 1
+                out.append(part[i])
     return out[::-1]
 
 
 def main_text(page: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
     """The page's article, one block a line.
 
-    Where the page marks its article, that is its text. Elsewhere the lines
-    that a neighbour has too, in the same order, are the site's frame and go.
+    Lines that a neighbour has too, in the same order, are the site's frame
+    and go. Lines that the page marks as its article stay even so, unless
+    most of the text of its own stands outside the marks: then these are on
+    cards that lead to other pages.
     """
-    if any(part == ARTICLE for _, part in page):
-        return "\n".join(text for text, part in page if part == ARTICLE)
-    lines = [text for text, part in page if part != FRAME]
+    page = [(text, part) for text, part in page if part != FRAME]
+    lines = [text for text, _ in page]
     size, shared = sum(map(len, lines)), set()
     for other in neighbours:
         same = common_lines(lines, [text for text, part in other if part != FRAME])
         if sum(len(lines[i]) for i in same) <= COPY_SHARE * size:
             shared.update(same)
-    return "\n".join(line for i, line in enumerate(lines) if i not in shared)
+    own = {ARTICLE: 0, OPEN: 0}
+    for i, (text, part) in enumerate(page):
+        own[part] += len(text) * (i not in shared)
+    marked = own[ARTICLE] >= own[OPEN]
+    return "\n".join(text for i, (text, part) in enumerate(page) if i not in shared or (marked and part == ARTICLE))
 
 
 def address(url: str | None) -> tuple[str, str]:
