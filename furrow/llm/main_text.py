@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from functools import lru_cache
 from math import isqrt
@@ -21,8 +21,8 @@ CELL_PAGES = 500
 CUTS = 10_000
 # Pages compared on either side.
 REACH = 2
-# A neighbour with more of the page's text than this is a copy of it and says nothing about its frame.
-COPY_SHARE = 0.5
+# Two pages are copies, which say nothing about their frame, if neither has words of its own with so many characters.
+OWN_CHARS = 20
 
 _SCHEMA = "page_id long, url string, text string, n_chars long"
 
@@ -71,21 +71,32 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
     return out[::-1]
 
 
+def are_copies(a: list[str], b: list[str]) -> bool:
+    """Whether hardly a word is on one of two pages only, such as a date or a counter."""
+    a, b = ({word for line in lines for word in line.split()} for lines in (a, b))
+    return max(sum(map(len, a - b)), sum(map(len, b - a))) < OWN_CHARS
+
+
 def main_text(page: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
     """The page's article, one block a line.
 
-    Lines that a neighbour has too, in the same order, are the site's frame
-    and go. Lines that the page marks as its article stay even so, unless
-    most of the text of its own stands outside the marks: then these are on
-    cards that lead to other pages.
+    Lines that neighbours have too, in the same order, are the site's frame
+    and go. One neighbour is enough only if no other has lines in common with
+    the page, as it may hold an earlier version of the same article. Lines
+    that the page marks as its article stay even so, unless most of the text
+    of its own stands outside the marks: then these are on cards that lead
+    to other pages.
     """
     page = [(text, part) for text, part in page if part != FRAME]
     lines = [text for text, _ in page]
-    size, shared = sum(map(len, lines)), set()
+    found = []
     for other in neighbours:
-        same = common_lines(lines, [text for text, part in other if part != FRAME])
-        if sum(len(lines[i]) for i in same) <= COPY_SHARE * size:
-            shared.update(same)
+        near = [text for text, part in other if part != FRAME]
+        same = common_lines(lines, near)
+        if same and not are_copies(lines, near):
+            found.append(same)
+    times = Counter(i for same in found for i in same)
+    shared = {i for i, n in times.items() if n >= min(2, len(found))}
     own = {ARTICLE: 0, OPEN: 0}
     for i, (text, part) in enumerate(page):
         own[part] += len(text) * (i not in shared)
