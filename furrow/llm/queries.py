@@ -14,6 +14,7 @@ from furrow.llm import (
     mixing,
     near_duplicates,
     repeats,
+    secret_scan,
     small_world,
     token_files,
     toxicity,
@@ -92,3 +93,19 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats a long string, and a digest of what is left."""
     cut = repeats.remove_repeats(spark, read_table(spark, sf_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts and places of the secrets in every document."""
+    found = secret_scan.find_secrets(spark, read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count("novel").alias("n_novel"),
+    )

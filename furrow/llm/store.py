@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from furrow.session import new_store
 from furrow.sources.sinks import write_and_read
@@ -44,9 +45,9 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, step)
 
 
-def map_columns(df: DataFrame, function: Callable, schema: str, *args) -> DataFrame:
+def map_columns(df: DataFrame, function: Callable, schema: str | StructType, *args) -> DataFrame:
     """Apply ``function(columns, *args) -> columns`` to runs of rows; both are dicts of Arrow arrays by column name."""
-    fields = [part.split()[0].strip("`") for part in schema.split(", ")]
+    fields = (DataType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
