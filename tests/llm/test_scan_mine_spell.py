@@ -140,9 +140,10 @@ def test_words_with_the_same_endings_share_states():
 
 def test_spelling_variants(spark):
     r = random.Random(6)
-    pool = ["".join(r.choice("abé") for _ in range(r.choice([5, 6, 7, 8, 13]))) for _ in range(260)]
+    common = ["".join(r.choice("abé") for _ in range(r.choice([5, 6, 7, 8, 13]))) for _ in range(60)]
+    rare = [w[:i] + r.choice(["", "b", w[i] + "a"]) + w[i + 1 :] for w in common * 3 for i in [r.randrange(len(w))]]
     texts = [None, "", "ab " * 9, " ".join(["q" * 30_000] * 5 + ["q" * 29_999] * 40)]
-    texts += [" ".join(random.Random(i).choices(pool, [1 + (k % 9) ** 3 for k in range(260)], k=200)).replace("é", "É" if i % 2 else "é") for i in range(60)]
+    texts += [" ".join(random.Random(i).choices(common + rare, [20] * 60 + [1] * 180, k=400)).replace("é", "É" if i % 2 else "é") for i in range(60)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n int")
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     counts = Counter(w.translate(lower) for t in texts for w in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
