@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.llm import line_runs, mixing, near_duplicates, toxicity, word_tokens
 from furrow.llm.store import Store
@@ -24,9 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated lines; those that held nothing else go."""
-    cleaned = line_runs.remove_repeated_lines(spark, docs)
-    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    return cleaned.where((F.col("n_removed") == 0) | has_words).select(*docs.columns)
+    return line_runs.drop_repeated_lines(spark, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ FILTERS = 6
 # Longest word start that has an embedding of its own, so that inflected forms share one.
 PREFIX = 5
 BATCH_DOCS = 64
+# Texts set aside for calibration are scored about so many words at a time.
+SLICE_WORDS = 100_000
 MIN_STEPS = 150
 _CACHE_WORDS = 400_000
 _EDGE = re.compile(r"[\W_]+")
@@ -76,7 +78,10 @@ class ConvNet:
 
     def scores(self, docs: list[np.ndarray]) -> np.ndarray:
         """Calibrated probability of each text, between 0 and 1."""
-        z = self.scale[0] * self.logits(docs).astype(np.float64) + self.scale[1]
+        return self.probability(self.logits(docs).astype(np.float64))
+
+    def probability(self, logits: np.ndarray) -> np.ndarray:
+        z = self.scale[0] * logits + self.scale[1]
         return 1 / (1 + np.exp(-np.clip(z, -40, 40)))
 
     def fit(self, docs: list[np.ndarray], labels: np.ndarray, epochs: int = 6, batch_words: int = 80_000, rate: float = 0.02) -> None:
@@ -146,12 +151,17 @@ class ConvNet:
         grads += [back.sum(axis=0), active.T @ error]
         return grads, np.concatenate(touched), np.concatenate(moves)
 
-    def calibrate(self, docs: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> None:
+    def calibrate(self, docs: list[np.ndarray], labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Fit slope and offset of the score on rows not used in training, by bounded Newton steps with a prior.
 
-        ``weights`` has the weight of a row of label 0 and of label 1; only their ratio counts.
+        ``weights`` has the weight of a row of label 0 and of label 1; only
+        their ratio counts. Returns the calibrated scores of ``docs``, which
+        are read a slice at a time.
         """
-        x = np.stack([np.clip(self.logits(docs).astype(np.float64), -15, 15), np.ones(len(docs))], axis=1)
+        cuts = np.flatnonzero(np.diff(np.cumsum([len(d) for d in docs]) // SLICE_WORDS)) + 1
+        starts, ends = [0, *cuts.tolist()], [*cuts.tolist(), len(docs)]
+        logits = np.concatenate([self.logits(docs[a:b]) for a, b in zip(starts, ends)]).astype(np.float64)
+        x = np.stack([np.clip(logits, -15, 15), np.ones(len(docs))], axis=1)
         target, w = np.where(labels > 0, 0.98, 0.02), np.array([1.0, 0.0])
         share = weights[labels] / weights[labels].mean()
         for _ in range(100):
@@ -163,3 +173,4 @@ class ConvNet:
             if np.abs(step).max() < 1e-6:
                 break
         self.scale = np.array([max(w[0], 0.05), w[1]])
+        return self.probability(logits)

@@ -13,13 +13,13 @@ def letter_words(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
 
 
-def most_frequent(store: Store, words: DataFrame, most: int) -> list[str]:
-    """At most ``most`` of the most frequent words, counted over all rows of ``words``.
+def most_frequent(store: Store, words: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the most frequent words (word), counted over all rows of ``words``.
 
     Counts are sorted into levels an eighth of an octave apart, and whole
-    levels are taken from the top while they fit. So the driver gets a few
-    hundred level sizes and then the words themselves, however many tasks
-    and words there are. Words seen once are never taken.
+    levels are taken from the top while they fit. So the driver only sees a
+    few hundred level sizes, however many tasks and words there are. Words
+    seen once are never taken.
     """
     counts = store.save(words.groupBy("word").count().where("count > 1"), "word-counts")
     counts = counts.withColumn("level", F.floor(8 * F.log2("count")))
@@ -29,6 +29,4 @@ def most_frequent(store: Store, words: DataFrame, most: int) -> list[str]:
         if taken > most:
             break
         lowest = row.level
-    if lowest is None:
-        return []
-    return sorted(r.word for r in counts.where(F.col("level") >= lowest).select("word").collect())
+    return counts.where(F.col("level") >= F.lit(lowest)).select("word")

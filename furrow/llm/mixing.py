@@ -123,8 +123,9 @@ def take_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     that repeat an id, size and source are taken alike.
     """
     keys = ["doc_id", "size", "source"]
-    taken = mix_sources(spark, docs).groupBy(*keys).agg(F.max("copies").alias("__copies")).toDF("__id", "__size", "__source", "__copies")
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (word_count(F.col("text")) == F.col("__size"))
-    joined = docs.join(taken, same & F.col("source").eqNullSafe(F.col("__source")))
-    copies = F.when(F.col("__size") == 0, 1).otherwise(F.col("__copies"))
-    return joined.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("__n")).drop("__n")
+    taken = mix_sources(spark, docs).groupBy(*keys).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (word_count(F.col("row.text")) == F.col("size"))
+    joined = rows.join(taken, same & F.col("row.source").eqNullSafe(F.col("source")))
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("copies"))
+    return joined.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

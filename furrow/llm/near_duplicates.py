@@ -256,8 +256,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with the columns of ``docs``.
 
     The document with the least doc_id stays; rows that repeat its id and
-    text are dropped but one. Rows without doc_id all stay.
+    text are dropped but one. Different texts under one id all stay if one of
+    them does. Rows without doc_id all stay.
     """
-    kept = near_duplicates(spark, docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("__kept")).distinct()
-    known = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("__kept"), "left_semi")
-    return known.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    kept = near_duplicates(spark, docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.struct("*").alias("row"))
+    known = rows.where("id is not null").join(kept, "id", "left_semi").dropDuplicates(["id", "print"])
+    return known.select("row.*").union(docs.where("doc_id is null"))

@@ -134,6 +134,6 @@ def find_secrets(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     store = Store(spark, "secret-scan")
     words = most_frequent(store, letter_words(docs).where(F.length("word").between(4, 24)), DICTIONARY_WORDS)
-    shared = spark.sparkContext.broadcast(words)
+    shared = spark.sparkContext.broadcast(sorted(r.word for r in words.collect()))
     fields = "kind: string, start: bigint, end: bigint, secret: string"
     return map_columns(docs.select("doc_id", "text"), _scan, f"doc_id long, secrets array<struct<{fields}>>", shared)

@@ -60,3 +60,13 @@ def map_columns(df: DataFrame, function: Callable, schema: str | StructType, *ar
 
 def _array(values) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values)
+
+
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file to a path of any file system that Spark knows."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()

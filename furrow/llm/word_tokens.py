@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +11,11 @@ import regex
 import unicodedata
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.llm import lexicon
+from furrow.llm.frequent import letter_words, most_frequent
 from furrow.llm.merges import Merger, load_tokenizer
-from furrow.llm.store import map_columns
+from furrow.llm.store import Store, map_columns, write_file
 
 LEXICON_WORDS = 50_000
 _CACHE_PIECES = 600_000
@@ -95,13 +94,6 @@ class WordTokenizer:
         return encoded, decoded
 
 
-def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
-    """The ``count`` most frequent runs of letters over all whole texts, lower-cased."""
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [r.word for r in top.collect()]
-
-
 def compile_lexicon(spec: dict, words: list[str]) -> bytes:
     """A lexicon file of ``words`` as this tokenizer would see and encode them."""
     tokenizer = WordTokenizer(spec)
@@ -109,6 +101,21 @@ def compile_lexicon(spec: dict, words: list[str]) -> bytes:
     return lexicon.build({w: np.frombuffer(i, "<u4").tolist() for w, i in tokenizer.encode_words(seen).items()})
 
 
+def write_lexicon(spark: SparkSession, docs: DataFrame, spec) -> str:
+    """Compile the corpus's frequent words in one task, write the file to the shared folder, and return its path."""
+    store = Store(spark, "word-tokens")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = sorted(w for batch in batches for w in batch.column("word").to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array([compile_lexicon(spec.value, words)], pa.binary())], names=["lexicon"])
+
+    words = most_frequent(store, letter_words(docs), LEXICON_WORDS).repartition(1)
+    path = f"{store.path}/lexicon-{uuid.uuid4().hex}"
+    built = words.mapInArrow(build, "lexicon binary").first()
+    write_file(spark, path, bytes(built.lexicon) if built else lexicon.build({}))
+    return path
+
+
 _LOADED: dict[str, WordTokenizer] = {}
 
 
@@ -130,17 +137,13 @@ def encode_documents(spark: SparkSession, docs: DataFrame, tokenizer_file: str)
     has no ids. Special tokens written in a text become their ids.
 
     The frequent words of the whole corpus are encoded once and compiled
-    into a lexicon file of a few MB, which Spark copies to each executor and
-    its Python workers memory-map. Other words are merged exactly.
+    into a lexicon file of a few MB in the shared folder. Spark copies it to
+    each executor, also to those that start later, and Python workers
+    memory-map it. Other words are merged exactly.
     """
-    spec = load_tokenizer(tokenizer_file)
-    compiled = compile_lexicon(spec, frequent_words(docs))
-    name = f"lexicon-{uuid.uuid4().hex}"
-    # Spark serves the file from the driver's folder to executors that start later, so it stays there.
-    path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
-    with open(path, "wb") as f:
-        f.write(compiled)
+    shared = spark.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    path = write_lexicon(spark, docs, shared)
     spark.sparkContext.addFile(path)
-    shared = spark.sparkContext.broadcast(spec)
+    name = path.rsplit("/", 1)[1]
     schema = "doc_id long, n_tokens long, token_ids binary, decoded string"
     return map_columns(docs.select("doc_id", "text"), _encode, schema, name, shared)

@@ -70,7 +70,7 @@ def test_strings_are_reported_once_and_never_inside_known_ones():
 def test_most_frequent_words_keep_to_the_bound(spark):
     words = spark.createDataFrame([(w,) for w, n in (("a", 900), ("b", 300), ("c", 100), ("d", 100), ("e", 1)) for _ in range(n)], "word string")
     for most, want in ((10, "abcd"), (3, "ab"), (1, "a"), (0, "")):
-        assert most_frequent(Store(spark, "test"), words, most) == list(want)
+        assert sorted(r.word for r in most_frequent(Store(spark, "test"), words, most).collect()) == list(want)
 
 
 @pytest.mark.parametrize("shape", [(1, 1, 1), (37, 33, 70), (64, 64, 64), (130, 65, 51)])
