@@ -17,7 +17,7 @@ BATCH_DOCS = 64
 # Texts set aside for calibration are scored about so many words at a time.
 SLICE_WORDS = 100_000
 MIN_STEPS = 150
-_CACHE_WORDS = 400_000
+_CACHE_WORDS = 150_000
 _EDGE = re.compile(r"[\W_]+")
 
 

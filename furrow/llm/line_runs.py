@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.mixing import word_count
-from furrow.llm.store import Store
+from furrow.llm.store import Store, without_clashes
 
 # A repeated run goes from this many words on; shorter ones repeat by chance.
 MIN_WORDS = 5
@@ -119,17 +119,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int =
     A column of ``docs`` named n_removed is replaced. See ``_cleaned`` for
     what counts as a repeated run.
     """
-    return _cleaned(spark, docs.drop("n_removed"), min_words).select("row.*", "n_removed")
+    docs = docs.drop("n_removed")
+    return _cleaned(spark, docs, min_words).toDF(*docs.columns, "n_removed")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of repeated line runs, and without the rows that held nothing else."""
-    left = F.col("row.text").rlike(r"[^\x20\x09-\x0D]")
-    return _cleaned(spark, docs, min_words).where((F.col("n_removed") == 0) | left).select("row.*")
+    left = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return _cleaned(spark, docs, min_words).where((F.col("n_removed") == 0) | left).drop("n_removed").toDF(*docs.columns)
 
 
 def _cleaned(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
-    """Each row of ``docs`` as one struct column, its text cleaned, and n_removed, the lines taken out.
+    """``docs`` under names that cannot clash, with text cleaned, and n_removed, the lines taken out.
 
     A run is one or more lines that follow each other, blank lines aside, and
     hold at least ``min_words`` words in all. Its first copy stays: the one in
@@ -142,14 +143,15 @@ def _cleaned(spark: SparkSession, docs: DataFrame, min_words: int) -> DataFrame:
     store = Store(spark, "line-runs")
     ranges = later_copies(docs.select("doc_id", "text"), store, min_words)
     gone = ranges.groupBy("doc", "print").agg(F.flatten(F.collect_set(F.sequence("at", "last"))).alias("gone"))
-    keyed = docs.select(*_document_key(), F.struct("*").alias("row"))
-    joined = keyed.join(gone, ["doc", "print"], "left")
-    text, changed = F.col("row.text"), F.col("gone").isNotNull()
-    joined = joined.withColumn("lines", F.when(changed, F.split(text, "\n")))
+    rows = without_clashes(docs, ("doc_id", "text", "n_chars"))
+    joined = rows.select("*", *_document_key()).join(gone, ["doc", "print"], "left")
+    changed = F.col("gone").isNotNull()
+    joined = joined.withColumn("lines", F.when(changed, F.split("text", "\n")))
     stay = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     rest = F.array_join(F.transform(stay, lambda i: F.get("lines", i)), "\n")
-    row = F.col("row").withField("text", F.when(changed, rest).otherwise(text))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        row = row.withField("n_chars", F.when(changed, F.length(rest)).otherwise(F.col("row.n_chars")).cast(kind))
-    return joined.select(row.alias("row"), F.when(changed, F.size(F.array_distinct("gone"))).otherwise(0).alias("n_removed"))
+    columns = {c: F.col(c) for c in rows.columns}
+    columns["text"] = F.when(changed, rest).otherwise(F.col("text"))
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length(rest)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    removed = F.when(changed, F.size(F.array_distinct("gone"))).otherwise(0)
+    return joined.select(*[v.alias(c) for c, v in columns.items()], removed.alias("n_removed"))

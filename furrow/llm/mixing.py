@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from furrow.llm.store import Store
+from furrow.llm.store import Store, without_clashes
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -123,9 +123,9 @@ def take_mix(spark: SparkSession, docs: DataFrame) -> DataFrame:
     that repeat an id, size and source are taken alike.
     """
     keys = ["doc_id", "size", "source"]
-    taken = mix_sources(spark, docs).groupBy(*keys).agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (word_count(F.col("row.text")) == F.col("size"))
-    joined = rows.join(taken, same & F.col("row.source").eqNullSafe(F.col("source")))
+    taken = mix_sources(spark, docs).groupBy(*keys).agg(F.max("copies").alias("copies")).toDF("id", "size", "of", "copies")
+    rows = without_clashes(docs, ("doc_id", "text", "source"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (word_count(F.col("text")) == F.col("size"))
+    joined = rows.join(taken, same & F.col("source").eqNullSafe(F.col("of")))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("copies"))
-    return joined.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    return joined.select(*rows.columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("n")).drop("n").toDF(*docs.columns)

@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from furrow.llm.components import connected_components
 from furrow.llm.shingles import mix, shingle_set
-from furrow.llm.store import Store, map_columns, slices
+from furrow.llm.store import Store, map_columns, slices, without_clashes
 
 BINS = 128
 BAND_ROWS = 4
@@ -260,6 +260,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     them does. Rows without doc_id all stay.
     """
     kept = near_duplicates(spark, docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("id")).distinct()
-    rows = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), F.struct("*").alias("row"))
-    known = rows.where("id is not null").join(kept, "id", "left_semi").dropDuplicates(["id", "print"])
-    return known.select("row.*").union(docs.where("doc_id is null"))
+    rows = without_clashes(docs, ("doc_id", "text"))
+    known = rows.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("id"), "left_semi")
+    known = known.withColumn("print", F.xxhash64("text")).dropDuplicates(["doc_id", "print"]).drop("print")
+    return known.union(rows.where("doc_id is null")).toDF(*docs.columns)

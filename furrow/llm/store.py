@@ -34,6 +34,14 @@ class Store:
         return write_and_read(self.spark, df, f"{self.path}/{self._count:03d}-{name}")
 
 
+def without_clashes(df: DataFrame, used: tuple[str, ...]) -> DataFrame:
+    """``df`` with all columns but ``used`` renamed by position, so that they clash with no name an operator takes.
+
+    ``toDF(*df.columns)`` gives a result with the same columns its names back.
+    """
+    return df.toDF(*[c if c in used else f"_{i}" for i, c in enumerate(df.columns)])
+
+
 # Python objects made from a slice of rows take several times its Arrow size.
 SLICE_BYTES = 4_000_000
 
