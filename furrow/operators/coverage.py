@@ -150,7 +150,9 @@ def field_strips(frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
     ys = F.transform(F.col("plane")[0], lambda p: p["y"])
     lo = F.ceil(F.array_min(ys) / step - 0.5).cast("long")
     hi = F.floor(F.array_max(ys) / step - 0.5).cast("long")
-    rows = frames.select("field_id", edges.alias("edges"), F.explode(_between(lo, hi)).alias("k"))
+    # A field becomes thousands of strips, so the few field rows are dealt out first.
+    dealt = frames.repartition("field_id")
+    rows = dealt.select("field_id", edges.alias("edges"), F.explode(_between(lo, hi)).alias("k"))
     c = (F.col("k") + 0.5) * F.lit(step)
     xs = F.array_sort(
         F.transform(
@@ -205,11 +207,19 @@ def merged_intervals(strips: DataFrame, keys: list[str]) -> DataFrame:
     return runs.groupBy(*keys, "k", "run").agg(F.min("xl").alias("xl"), F.max("xr").alias("xr")).drop("run")
 
 
-def missed_intervals(swaths: DataFrame, events: DataFrame, frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
-    """(event_id, field_id, k, xl, xr): the parts of each event's field strips its swaths do not cover."""
-    covered = merged_intervals(
-        capsule_strips(planar_swaths(swaths, frames), step).select("event_id", "k", "xl", "xr"), ["event_id"]
+def layer_intervals(swaths: DataFrame, frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
+    """(event_id, field_id, layer, k, xl, xr): union of the swaths as they are (covered) and grown by 2 m (worked_area)."""
+    grown = F.array(
+        F.struct(F.lit("covered").alias("layer"), F.lit(0.0).alias("grow")),
+        F.struct(F.lit("worked_area").alias("layer"), F.lit(WORKED_GROWTH_M).alias("grow")),
     )
+    planar = planar_swaths(swaths, frames).withColumn("g", F.explode(grown))
+    planar = planar.withColumns({"layer": F.col("g.layer"), "r": F.col("r") + F.col("g.grow")}).drop("g")
+    return merged_intervals(capsule_strips(planar, step), ["event_id", "field_id", "layer"])
+
+
+def missed_intervals(covered: DataFrame, events: DataFrame, frames: DataFrame, step: float = DEFAULT_STEP_M) -> DataFrame:
+    """(event_id, field_id, k, xl, xr): the parts of each event's field strips outside ``covered`` (event_id, k, xl, xr)."""
     per_line = covered.groupBy("event_id", "k").agg(F.array_sort(F.collect_list(F.struct("xl", "xr"))).alias("cov"))
     ev = events.where(F.col("field_id").isNotNull()).select("event_id", "field_id")
     lines = ev.join(sized(field_strips(frames, step)), "field_id").join(per_line, ["event_id", "k"], "left")

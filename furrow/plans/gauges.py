@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from furrow.operators import gauges as ops
 from furrow.plans.rejects import error_rows
 from furrow.session import new_store
+from furrow.sources.queue import Queue
 from furrow.sources.sinks import path_exists, write_and_read, write_table
 from furrow.sources.tables import collapse_replays, latest_per_key, read_table
 
@@ -353,13 +354,51 @@ def run_gauge_job(
     return _finish(spark, store, run, cur, hourly, moved.unionByName(absent))
 
 
+def finished_runs(spark: SparkSession, store: str) -> range:
+    """Numbers of the runs logged in ``store``."""
+    return range(1, last_run(spark, store) + 1)
+
+
+def work_queue_off(spark: SparkSession, queue: Queue, devices: DataFrame, fields: DataFrame, store: str) -> DataFrame:
+    """Claim the pending readings, add them to the gauge tables in ``store``, and return all curated readings there.
+
+    The claimed readings leave the queue when the run is logged. After a
+    break the next run has the same number, claims them again and overwrites
+    what the broken one wrote.
+    """
+    finished = finished_runs(spark, store)
+    return run_gauge_job(spark, queue.claim(len(finished) + 1, finished), devices, fields, store)
+
+
 def process_gauges(spark: SparkSession, base: str) -> DataFrame:
-    """The whole gauge job over the gauge tables."""
+    """The whole gauge job: queue the readings, work the queue off, and leave it empty."""
     store = new_store(spark, "process_gauges")
-    cur = run_gauge_job(
-        spark, readings(spark, base), _devices(spark, base), read_table(spark, base, "field_polygons"), store
-    )
-    return cur.select(*PROCESS_COLUMNS)
+    rows = readings(spark, base)
+    queue = Queue(spark, f"{store}/gauge_pending", rows.schema)
+    queue.add(rows)
+    return work_queue_off(spark, queue, _devices(spark, base), read_table(spark, base, "field_polygons"), store).select(*PROCESS_COLUMNS)
+
+
+def load_month(spark: SparkSession, rows: DataFrame, queue: Queue, devices: DataFrame, fields: DataFrame, store: str) -> tuple[int, int, int, int, float]:
+    """Queue the readings of a month, work the queue off and report (claimed, late, stored, rejected, rain_mm).
+
+    Late readings precede one of their device that was stored before the
+    run; the last three figures cover all stored readings. Readings that are
+    pending already, as after a break, are not queued again.
+    """
+    finished = finished_runs(spark, store)
+    waiting = queue.pending(finished)
+    queue.add(rows.join(waiting.select("reading_id"), "reading_id", "left_anti"))
+    claimed = queue.pending(finished)
+    late = F.lit(False)
+    if finished:
+        ends = _state(spark, store, finished[-1]).select("device_id", F.struct(F.col("last_ts").alias("ts"), F.col("last_reading_id").alias("reading_id")).alias("end"))
+        claimed = claimed.join(ends, "device_id", "left")
+        late = F.coalesce(F.struct(*ops.ORDER) < F.col("end"), F.lit(False))
+    counts = claimed.agg(F.count_distinct("reading_id"), F.count_distinct(F.when(late, F.col("reading_id")))).first()
+    stored = work_queue_off(spark, queue, devices, fields, store)
+    totals = stored.agg(F.count(F.lit(1)), F.count_if("rejected"), F.coalesce(F.sum("rain_mm"), F.lit(0.0))).first()
+    return (*counts, *totals)
 
 
 def hourly_weather(spark: SparkSession, base: str) -> DataFrame:

@@ -78,8 +78,8 @@ def test_monthly_inbox_loads(spark, sf0001):
 def test_orders_are_translated_once_and_settle(spark, sf0001):
     snapshot, master, crews = orders._inputs(spark, sf0001)
     store = new_store(spark, "test")
-    merged = orders.sync(spark, snapshot, master, crews, f"{store}/1", code_map=orders.FIELD_SYSTEM_CODES)
-    again = orders.sync(spark, snapshot, merged, crews, f"{store}/2", code_map=orders.FIELD_SYSTEM_CODES)
+    merged = orders.sync(spark, snapshot, master, crews, f"{store}/1", code_map=orders.FIELD_SYSTEM_CODES, ledger=f"{store}/ledger")
+    again = orders.sync(spark, snapshot, merged, crews, f"{store}/2", code_map=orders.FIELD_SYSTEM_CODES, ledger=f"{store}/ledger")
     assert same_rows(merged, again) and spark.read.parquet(f"{store}/2/outbox").isEmpty()
     waiting = spark.read.parquet(f"{store}/1/order_snapshot_remaining")
     assert waiting.exceptAll(snapshot).isEmpty()

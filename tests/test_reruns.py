@@ -62,9 +62,12 @@ def test_archive_and_quarantine_hold_each_row_once(spark, sf0001):
 def test_second_sync_sends_no_commands(spark, sf0001):
     snapshot, master, crews = order_plan._inputs(spark, sf0001)
     store = new_store(spark, "test")
-    after = order_plan.sync(spark, snapshot, master, crews, f"{store}/1")
-    order_plan.sync(spark, snapshot, after, crews, f"{store}/2")
+    after = order_plan.sync(spark, snapshot, master, crews, f"{store}/1", ledger=f"{store}/ledger")
+    order_plan.sync(spark, snapshot, after, crews, f"{store}/2", ledger=f"{store}/ledger")
     first = spark.read.parquet(f"{store}/1/outbox")
+    listed = order_plan.order_commands(spark, sf0001).where("reason is null")
+    sent = spark.read.parquet(f"{store}/1/commands_all").where("reason is null").select("order_id", "machine_id", "status", "tokens")
+    assert listed.select(*sent.columns).exceptAll(sent).isEmpty() and sent.count() == listed.count() == first.count() > 0
     assert first.where(F.size(F.split("command", " ")) != 6).isEmpty()
     assert spark.read.parquet(f"{store}/2/outbox").isEmpty()
 
@@ -115,3 +118,13 @@ def test_unlocated_piece_takes_the_latest_event_then_the_highest_id(spark):
     rows = [(1, 0, 1, None, 5, at(4), at(4, 1)), (2, 0, 1, None, 5, at(8, 23), at(9)), (3, 0, 1, None, 5, at(9), at(9, 1)), (4, 0, 1, 10, 5, at(4), at(4, 1))]
     pieces = spark.createDataFrame(rows, "segment_id long, part_no int, tenant_id long, field_id long, event_operation_id long, start_ts timestamp, end_ts timestamp")
     assert {r.segment_id: r.event_id for r in events.assign_events(pieces, stored).collect()} == {1: 3, 2: 4, 3: None, 4: 1}
+
+
+def test_a_command_without_status_counts_as_closed(spark):
+    snapshot = spark.createDataFrame([(7, "u", 1, 5, None)], "order_id long, unit string, crew_id long, operation_id long, status string")
+    crews = spark.createDataFrame([(1, "u", "12")], "crew_id long, unit string, machine_id string")
+    none = snapshot.limit(0)
+    found = orders.commands(
+        orders.new_orders(snapshot, none, crews), orders.changed_orders(snapshot, none, crews), orders.closed_orders(snapshot, none, crews, False)
+    )
+    assert [r.tokens for r in found.collect()] == [["SET", "00000012", "AS", "0", "0000000007", "0000000005"]]
