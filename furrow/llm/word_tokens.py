@@ -18,7 +18,7 @@ from furrow.llm.merges import Merger, load_tokenizer
 from furrow.llm.store import Store, map_columns, write_file
 
 LEXICON_WORDS = 50_000
-_CACHE_PIECES = 600_000
+_CACHE_PIECES = 300_000
 
 
 class WordTokenizer:
