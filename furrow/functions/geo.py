@@ -19,6 +19,9 @@ GRID_DEG = 0.01
 # Coarse grid cell size, in degrees, for boxes too large for the fine grid.
 COARSE_GRID_DEG = 1.0
 
+# Bound on the relative rounding error of a computed coordinate: four units in the last place.
+COORDINATE_ROUNDING = 2.0**-50
+
 
 def ring_edges(rings: Column) -> Column:
     """All edges of all rings as ``array<struct<x0, y0, x1, y1>>``."""
@@ -46,10 +49,17 @@ def bbox(rings: Column) -> dict[str, Column]:
 
 
 def on_edge(x: Column, y: Column, e: Column) -> Column:
-    """True when (x, y) lies on edge ``e`` (exact test, endpoints included)."""
-    cross = (e["x1"] - e["x0"]) * (y - e["y0"]) - (e["y1"] - e["y0"]) * (x - e["x0"])
+    """True when (x, y) lies on edge ``e``, endpoints included, as far as its rounded coordinates can tell.
+
+    A point on a slanted edge can seldom be written exactly. The orientation
+    test therefore takes for zero what the rounding of the coordinates can
+    make of it, some nanometres; on upright and level edges the test is exact.
+    """
+    ex, ey = e["x1"] - e["x0"], e["y1"] - e["y0"]
+    cross = ex * (y - e["y0"]) - ey * (x - e["x0"])
+    slack = F.when((ex != 0) & (ey != 0), (F.abs(ex * y) + F.abs(ey * x)) * F.lit(COORDINATE_ROUNDING)).otherwise(F.lit(0.0))
     return (
-        (cross == 0)
+        (F.abs(cross) <= slack)
         & (x >= F.least(e["x0"], e["x1"]))
         & (x <= F.greatest(e["x0"], e["x1"]))
         & (y >= F.least(e["y0"], e["y1"]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.timefmt import parse_text_ts
@@ -118,3 +118,51 @@ def route_feeds(staged: DataFrame, enabled: list[str] | None = None) -> dict[str
         f: staged.where(F.col("feed") == f).select(*BOOKKEEPING, *FEED_MEASURES[f])
         for f in feeds
     }
+
+
+def _measures(feed: str) -> list[str]:
+    return [m for m in FEED_MEASURES[feed] if m not in feed_key(feed)]
+
+
+def _values(feed: str) -> Column:
+    return F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in _measures(feed)])
+
+
+# Versions of a key are compared within runs of this many staging ids.
+VERSION_CHUNK = 1_000_000
+
+
+def restated_values(resolved: DataFrame, ndvi_history: DataFrame) -> DataFrame:
+    """Measures that a later delivery of the same key changed, with the value before and after.
+
+    A key's versions follow each other by staging_id; a stored NDVI row comes
+    before all of them. Each version is compared with the one before it,
+    which is the last of an earlier chunk of ids where the chunk has none, so
+    a key that is delivered very often is spread over its chunks.
+    """
+    key = ["feed", *FIELD_KEY, "ts", *FEED_EXTRA_KEY["ndvi"]]
+    ndvi = F.col("feed") == "ndvi"
+    by_feed = F.when(ndvi, _values("ndvi"))
+    for feed in FEEDS:
+        by_feed = by_feed if feed == "ndvi" else by_feed.when(F.col("feed") == feed, _values(feed))
+    ts = F.when(F.col("feed") == "weather", F.date_trunc("hour", "ts")).otherwise(F.col("ts"))
+    staged = resolved.where(F.col("ts").isNotNull() & F.col("feed").isin(FEEDS)).select(
+        "staging_id", "feed", *FIELD_KEY, ts.alias("ts"), *[F.when(ndvi, F.col(c)).alias(c) for c in FEED_EXTRA_KEY["ndvi"]],
+        by_feed.alias("vals"),
+    )
+    stored = latest_per_key(ndvi_history, feed_key("ndvi"), "obs_id").withColumn("feed", F.lit("ndvi"))
+    stored = stored.select(F.lit(None).cast("long").alias("staging_id"), *key, _values("ndvi").alias("vals"))
+    versions = stored.unionByName(staged).withColumn("chunk", F.coalesce(F.floor(F.col("staging_id") / VERSION_CHUNK), F.lit(-1)))
+
+    earlier = Window.partitionBy(*key).orderBy("chunk")
+    order = F.coalesce("staging_id", F.lit(-1))
+    carried = versions.groupBy(*key, "chunk").agg(F.max_by("vals", order).alias("newest"))
+    carried = carried.withColumn("carried", F.lag("newest").over(earlier)).drop("newest")
+    right, same = _same_key(carried, [*key, "chunk"])
+    within = Window.partitionBy(*key, "chunk").orderBy("staging_id")
+    compared = versions.join(right, same).withColumn("old", F.coalesce(F.lag("vals").over(within), F.col("carried")))
+    changes = F.filter(
+        F.zip_with("old", "vals", lambda a, b: F.struct(b["measure"].alias("measure"), a["value"].alias("old_value"), b["value"].alias("new_value"))),
+        lambda c: ~c["old_value"].eqNullSafe(c["new_value"]),
+    )
+    return compared.select("staging_id", *key, F.explode(changes).alias("c")).select("staging_id", *key, "c.*")

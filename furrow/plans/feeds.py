@@ -78,6 +78,29 @@ WHERE try_strptime(ts, '%Y-%m-%d %H:%M:%S') IS NULL
 ROUTE_FEEDS_SQL = "SELECT feed, staging_id FROM feed_staged"
 
 
+def _restated_sql() -> str:
+    """Every measure of every feed beside the version before, from all versions of its key."""
+    parts = []
+    for feed, names in ops.FEED_MEASURES.items():
+        ndvi = feed == "ndvi"
+        extra = "source, zoom" if ndvi else "NULL AS source, NULL AS zoom"
+        measures = [m for m in names if m not in ("source", "zoom")]
+        ts = "date_trunc('hour', ts_parsed)" if feed == "weather" else "ts_parsed"
+        rows = f"SELECT staging_id, unit, farm, zone, field, {ts} AS t, {extra}, {', '.join(measures)} FROM ({_RESOLVED}) WHERE feed = '{feed}' AND ts_parsed IS NOT NULL"
+        if ndvi:
+            rows += f""" UNION ALL SELECT -1, unit, farm, zone, field, CAST(ts AS TIMESTAMP), source, zoom, {', '.join(measures)} FROM ndvi_history
+  QUALIFY row_number() OVER (PARTITION BY unit, farm, zone, field, ts, source, zoom ORDER BY obs_id DESC) = 1"""
+        parts += [f"""
+SELECT staging_id, '{feed}' AS feed, unit, farm, zone, field, t AS ts, source, zoom, '{m}' AS measure, old_value, new_value FROM (
+  SELECT *, CAST({m} AS DOUBLE) AS new_value, lag(CAST({m} AS DOUBLE)) OVER w AS old_value, row_number() OVER w AS version
+  FROM ({rows}) WINDOW w AS (PARTITION BY unit, farm, zone, field, t, source, zoom ORDER BY staging_id)
+) WHERE version > 1 AND old_value IS DISTINCT FROM new_value""" for m in measures]
+    return " UNION ALL ".join(parts)
+
+
+RESTATED_VALUES_SQL = _restated_sql()
+
+
 def _inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base, "feed_staged"), read_table(spark, base, "feed_polygons")
 
@@ -171,3 +194,9 @@ def route_feeds(spark: SparkSession, base: str, enabled: list[str] | None = None
     for other in listed[1:]:
         out = out.unionByName(other)
     return out
+
+
+def restated_values(spark: SparkSession, base: str) -> DataFrame:
+    """Satellite, soil and weather values that a later delivery changed: to tell users of earlier figures."""
+    staged, polygons = _inputs(spark, base)
+    return ops.restated_values(ops.resolve_polygons(staged, polygons), read_table(spark, base, "ndvi_history"))

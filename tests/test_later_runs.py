@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from furrow.operators import events as ev_ops
 from furrow.plans import events, feeds, gauges, loads, maps, orders, telemetry
 from furrow.session import new_store
+from furrow.sources.sinks import replace_partitions, write_and_read, write_table
 from furrow.sources.tables import read_table
 
 UTC = dt.timezone.utc
@@ -91,3 +92,40 @@ def test_work_on_orders(spark, sf0001):
     assert rows.count() == master.select("order_id", "unit", "farm", "zone", "field", "operation_id").distinct().count()
     assert rows.where("pieces = 0 and (covered_area_m2 > 0 or first_start is not null)").isEmpty()
     assert rows.where("pieces > 0 and last_end < first_start").isEmpty()
+
+
+def test_a_reload_that_broke_off_is_completed(spark, sf0001):
+    store = new_store(spark, "test")
+    segments, fields = telemetry.curated_segments(spark, sf0001)[0], read_table(spark, sf0001, "field_polygons")
+    first, ids = events.as_delivered(segments)
+    pieces = telemetry.store_pieces(spark, first, fields, f"{store}/pieces", f"{store}/rejected")
+    stored = write_and_read(spark, ev_ops.sessions(pieces), f"{store}/events")
+    # The first try replaces the pieces and stops before the events.
+    events.reload_pieces(spark, segments, ids, fields, f"{store}/pieces", f"{store}/reload")
+    out = events.reload_into_events(spark, segments, ids, fields, stored, f"{store}/pieces", f"{store}/reload")
+    bounds = [*ev_ops.EVENT_KEY, "start_ts", "end_ts", "pieces"]
+    assert same_rows(out.select(*bounds), telemetry.field_events(spark, sf0001).select(*bounds))
+    assert out.where("reloaded > pieces").isEmpty() and not out.where("reloaded > 0").isEmpty()
+    assert same_rows(out.select("reloaded", "status", *bounds), events.reload_segments(spark, sf0001).select("reloaded", "status", *bounds))
+
+
+def test_a_second_reload_changes_nothing(spark, sf0001):
+    store = new_store(spark, "test")
+    segments, fields = telemetry.curated_segments(spark, sf0001)[0], read_table(spark, sf0001, "field_polygons")
+    pieces = telemetry.pieces_table(spark, sf0001, store)
+    stored = write_and_read(spark, ev_ops.sessions(pieces), f"{store}/events")
+    before = write_and_read(spark, pieces, f"{store}/copy")
+    ids = segments.where("updated_at > created_at").select("segment_id")
+    out = events.reload_into_events(spark, segments, ids, fields, stored, f"{store}/pieces", f"{store}/again")
+    after = spark.read.schema(pieces.schema).parquet(f"{store}/pieces")
+    assert same_rows(before, after.select(*before.columns))
+    assert out.where("status != 'UPTODATE'").isEmpty()
+
+
+def test_replaced_partitions_leave_the_others(spark):
+    path = f"{new_store(spark, 'test')}/table"
+    rows = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "id long, part int")
+    write_table(rows, path, ["part"])
+    for _ in range(2):
+        replace_partitions(spark, spark.createDataFrame([(9, 2)], rows.schema), path, "part", [2, 3])
+    assert sorted(map(tuple, spark.read.parquet(path).where("id is not null").collect())) == [(1, 1), (9, 2)]

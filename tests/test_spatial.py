@@ -105,3 +105,23 @@ def test_nearby_at_high_latitude(spark):
     drawn = ops.draw(spark.createDataFrame(rows, "segment_id long, tenant_id long, start_lon double, start_lat double, end_lon double, end_lat double"))
     got = {r.segment_id: r.distance_m for r in ops.nearby(drawn, north).collect()}
     assert set(got) == {1} and math.isclose(got[1], 8.0, abs_tol=0.05)
+
+
+def test_segments_that_end_on_a_slanted_border_touch(spark):
+    # A triangle far from the origin; no point of its slanted side can be written exactly.
+    a, b, c = (-49.7213, -21.4307), (-49.7121, -21.4239), (-49.7213, -21.4239)
+    ring = [Row(x=x, y=y) for x, y in (a, b, c, a)]
+    field = spark.createDataFrame(
+        [(1, 1, "u", "f", "z", "T", [ring])],
+        "field_id long, tenant_id long, unit string, farm string, zone string, field string, rings array<array<struct<x:double,y:double>>>",
+    )
+    rows = []
+    for i in range(1, 40):
+        x, y = a[0] + (b[0] - a[0]) * i / 40, a[1] + (b[1] - a[1]) * i / 40
+        rows.append((i, 1, "line", x + 0.001, y - 0.002, x, y))
+        # A centimetre short of the border.
+        rows.append((100 + i, 1, "line", x + 0.001, y - 0.002, x + 1e-7, y - 1e-7))
+    drawn = spark.createDataFrame(rows, "segment_id long, tenant_id long, kind string, x0 double, y0 double, x1 double, y1 double")
+    got = {r.segment_id: r.relation for r in ops.relate(drawn, field).collect()}
+    assert {got[i] for i in range(1, 40)} == {"touch"}
+    assert {got[100 + i] for i in range(1, 40)} == {None}
