@@ -62,6 +62,22 @@ def sessions(pieces: DataFrame, gap: dt.timedelta = DEFAULT_GAP, key: list[str]
     ).select(*key, "start_ts", "end_ts", "pieces")
 
 
+def windowed_sessions(pieces: DataFrame, lateness: str, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+    """Events as ``sessions`` finds them, by session windows, for a stream of pieces as well as for a table.
+
+    A stream gives each event once, when no piece can join it any more. A
+    piece that comes later than ``lateness`` after newer ones is dropped, so
+    this is for sources that keep to that; ``update_events`` takes any.
+    """
+    # A window still takes a piece that starts at its very end, where a new event has to begin.
+    gap_us = gap // dt.timedelta(microseconds=1) - 1
+    open_for = F.make_interval(secs=(F.unix_micros("end_ts") - F.unix_micros("start_ts") + gap_us) / 1e6)
+    window = F.session_window("start_ts", open_for)
+    groups = pieces.where(_key_not_null()).withWatermark("start_ts", lateness).groupBy(*EVENT_KEY, window)
+    found = groups.agg(F.min("start_ts").alias("first"), F.max("end_ts").alias("end_ts"), F.count(F.lit(1)).alias("pieces"))
+    return found.select(*EVENT_KEY, F.col("first").alias("start_ts"), "end_ts", "pieces")
+
+
 def changed_keys(pieces: DataFrame, since) -> DataFrame:
     """Event keys with pieces whose segment was created or updated since ``since``.
 

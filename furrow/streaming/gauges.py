@@ -4,22 +4,26 @@ Tables are append-only and versioned by micro-batch: every table under the
 job's folder has a ``batch`` partition, and the current content is, per key,
 the row of the highest batch. A batch writes its own partitions with
 overwrite, so a batch replayed after a failure replaces its earlier partial
-output instead of adding to it.
+output instead of adding to it. Readings and rain rows are divided by local
+day as well, so that a reader of some days leaves the others alone.
 
-Counter repair is a fold in (ts, reading_id) order per device. A device
-whose new readings all come after its last stored reading continues from its
-stored end state. A device that receives a reading behind its newer ones is
-refolded from its first raw reading, and all its rows are written again, so
-late readings are never dropped and the result equals one run over the whole
-table.
+Counter repair is a fold in (ts, reading_id) order per device. The state
+table of a batch holds where the fold of every device stands. New readings
+that come after their device's last one continue from there, and no earlier
+reading is looked at, however long the history. Only a reading behind the
+last one can be a replay of a stored one; if it is new, its device is
+refolded from its first reading and all its rows are written again, so late
+readings are never dropped and the result equals one run over the whole table.
 
 Hourly weather is a second query that reads the rain rows as they are
-written: the (device, local hour) pairs they touch are recomputed from all
-current readings of those hours.
+written: the (device, local hour) pairs they touch are recomputed from the
+current readings of those days.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,63 +34,71 @@ from furrow.sources.sinks import path_exists, write_table
 RAIN_COLUMNS = ["reading_id", "device_id", "ts", "local_ts", "counter", "tips", "rejected", "rain_mm", "reason"]
 
 
-def current(spark: SparkSession, path: str, key: list[str], before: int | None = None) -> DataFrame | None:
-    """Latest row per ``key`` of a batch-versioned table (batches below ``before`` only), or None."""
+def current(spark: SparkSession, path: str, key: list[str], days: list | None = None) -> DataFrame | None:
+    """Latest row per ``key`` of a batch-versioned table, of the given local ``days`` or all; None without a table."""
     if not path_exists(spark, path):
         return None
     df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
+    if days is not None:
+        df = df.where(F.col("day").isin(days))
     cols = [c for c in df.columns if c not in key]
     latest = df.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
     return latest.select(*key, "r.*")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    write_table(df, f"{path}/batch={batch_id}")
+    if "local_ts" not in df.columns:
+        write_table(df, f"{path}/batch={batch_id}")
+        return
+    # In order of time a task holds whole days, which makes few files.
+    by_day = df.withColumn("day", F.to_date("local_ts")).repartitionByRange("local_ts")
+    write_table(by_day, f"{path}/batch={batch_id}", ["day"])
+
+
+def device_state(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """Where the fold of every device stood before batch ``batch_id``; None before the first."""
+    path = f"{root}/state/batch={batch_id - 1}"
+    return spark.read.parquet(path) if batch_id > 0 and path_exists(spark, path) else None
+
+
+def _place(fresh: DataFrame, state: DataFrame | None) -> DataFrame:
+    """``fresh`` with ``late``: whether a reading is not after the last one of its device."""
+    if state is None:
+        return fresh.withColumn("late", F.lit(False))
+    last = F.struct(F.col("last_ts").alias("ts"), F.col("last_reading_id").alias("reading_id"))
+    placed = fresh.join(state.select("device_id", last.alias("last")), "device_id", "left")
+    return placed.withColumn("late", F.coalesce(F.struct(*ops.ORDER) <= F.col("last"), F.lit(False))).drop("last")
 
 
 def rain_batch(spark: SparkSession, batch: DataFrame, devices: DataFrame, root: str, batch_id: int) -> None:
     """Process one micro-batch of raw readings into rain rows, errors and device state under ``root``."""
-    raw_path, state_path, rain_path = f"{root}/raw", f"{root}/state", f"{root}/rain"
-    fresh = batch.dropDuplicates(["reading_id"])
-    if path_exists(spark, raw_path):
-        seen = spark.read.parquet(raw_path).where(F.col("batch") != batch_id).select("reading_id")
-        fresh = fresh.join(seen, "reading_id", "left_anti")
+    raw_path, rain_path = f"{root}/raw", f"{root}/rain"
+    state = device_state(spark, root, batch_id)
+    fresh = _place(batch.dropDuplicates(["reading_id"]), state)
+    if not fresh.where("late").isEmpty():
+        seen = spark.read.parquet(raw_path).where(F.col("batch") < batch_id).select("reading_id")
+        fresh = fresh.where("not late").unionByName(fresh.where("late").join(seen, "reading_id", "left_anti"))
     _write_batch(fresh, raw_path, batch_id)
-    fresh = spark.read.parquet(f"{raw_path}/batch={batch_id}")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{raw_path}/batch={batch_id}")
 
-    state = current(spark, state_path, ["device_id"], before=batch_id)
-    first = fresh.groupBy("device_id").agg(F.min(F.struct(*ops.ORDER)).alias("first_new"))
-    if state is not None:
-        marks = first.join(state.select("device_id", "last_ts", "last_reading_id"), "device_id", "left")
-        late = F.col("last_ts").isNotNull() & (
-            F.struct("first_new.ts", "first_new.reading_id") <= F.struct("last_ts", "last_reading_id")
-        )
-        marks = marks.withColumn("late", late)
-    else:
-        marks = first.withColumn("late", F.lit(False))
-    marks = marks.select("device_id", "late")
-
-    in_order = fresh.join(marks.where(~F.col("late")).select("device_id"), "device_id", "left_semi")
-    late_devices = marks.where(F.col("late")).select("device_id")
-    history = spark.read.parquet(raw_path).where(F.col("batch") <= batch_id).drop("batch")
-    refold = history.join(late_devices, "device_id", "left_semi")
-
-    carried = state.drop("batch") if state is not None and "batch" in state.columns else state
-    folded_new = ops.fold_counters(in_order, carried)
-    folded_old = ops.fold_counters(refold, None)
+    late_devices = fresh.where("late").select("device_id").distinct()
+    parts = [(fresh.join(late_devices, "device_id", "left_anti"), state)]
+    if not late_devices.isEmpty():
+        history = spark.read.parquet(raw_path).where(F.col("batch") <= batch_id).select(*fresh.columns)
+        parts.append((history.join(late_devices, "device_id", "left_semi"), None))
     factors = ops.rain_factor(devices)
-    readings = history.select("reading_id", "local_ts")
-    rows = []
-    for folded in (folded_new, folded_old):
-        rain = ops.calibrate(ops.tips_from(folded), factors).join(readings, "reading_id")
-        rows.append(rain)
-    out = rows[0].unionByName(rows[1]).select(*RAIN_COLUMNS, "counter_raw", "faulty", "held", "delta")
+    rows = [
+        ops.calibrate(ops.tips_from(ops.fold_counters(readings, carried)), factors).join(readings.select("reading_id", "local_ts"), "reading_id")
+        for readings, carried in parts
+    ]
+    out = reduce(DataFrame.unionByName, rows).select(*RAIN_COLUMNS, "counter_raw", "faulty", "held", "delta")
     _write_batch(out, rain_path, batch_id)
-    written = spark.read.parquet(f"{rain_path}/batch={batch_id}")
+    written = spark.read.schema(out.schema).parquet(f"{rain_path}/batch={batch_id}")
     _write_batch(written.where("rejected").select("reading_id", "device_id", "ts", "delta"), f"{root}/errors", batch_id)
-    _write_batch(ops.end_state(written), state_path, batch_id)
+    moved = ops.end_state(written)
+    if state is not None:
+        moved = moved.unionByName(state.join(moved.select("device_id"), "device_id", "left_anti"))
+    _write_batch(moved, f"{root}/state", batch_id)
 
 
 def stream_rain(
@@ -128,9 +140,11 @@ def hourly_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int
     """Recompute the (device, local hour) pairs touched by a batch of rain rows."""
     hour = F.date_trunc("hour", F.col("local_ts")).cast("timestamp_ntz")
     touched = batch.select("device_id", hour.alias("hour")).distinct()
-    raw = spark.read.parquet(f"{root}/raw").drop("batch").withColumn("hour", hour)
+    # No more than the days of the calendar.
+    days = [r.day for r in touched.select(F.to_date("hour").alias("day")).distinct().collect()]
+    raw = spark.read.parquet(f"{root}/raw").where(F.col("day").isin(days)).drop("batch", "day", "late").withColumn("hour", hour)
     raw = raw.join(touched, ["device_id", "hour"], "left_semi")
-    rain = current(spark, f"{root}/rain", ["reading_id"])
+    rain = current(spark, f"{root}/rain", ["reading_id"], days)
     rows = raw.join(rain.select("reading_id", "rain_mm"), "reading_id", "left").drop("hour")
     _write_batch(ops.hourly_weather(rows), f"{root}/hourly", batch_id)
 
