@@ -117,7 +117,8 @@ def _lists(anchors: DataFrame, index: DataFrame, count: int, pick: Callable, key
                 lists = [[{"score": s, "vec_id": v} for s, v in zip(f[1].tolist(), f[2].tolist())] for f in found]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([part] * len(found), pa.int32()), pa.array(lists, hits)], names=[*keys, "part", "hits"])
 
-    pairs = asked.join(index, F.col("at") == F.col("tile"))
+    # Spark judges the anchors by their stored size, not by their copies, and would gather them on the driver.
+    pairs = asked.hint("merge").join(index, F.col("at") == F.col("tile"))
     merged = pairs.mapInArrow(run, ", ".join(f"{k} long" for k in keys) + ", part int, hits array<struct<score:long,vec_id:long>>")
     for by in ([*keys, "part"], keys):
         merged = merged.groupBy(*by).agg(best(F.flatten(F.collect_list("hits")), keep).alias("hits"))
