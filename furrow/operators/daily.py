@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.operators import coverage as cov
+from furrow.operators.strips import covered_intervals
 from furrow.sources.tables import FIELD_KEY
 
 MACHINE_DAY = ["tenant_id", "machine_id", "day"]
@@ -88,8 +89,8 @@ def machine_coverage(drawn: DataFrame, step: float = cov.DEFAULT_STEP_M) -> Data
         *MACHINE_DAY, cov.plane_x(F.col("x0"), ref).alias("ax"), cov.plane_y(F.col("y0")).alias("ay"),
         cov.plane_x(F.col("x1"), ref).alias("bx"), cov.plane_y(F.col("y1")).alias("by"), (F.col("implement_width_m") / 2).alias("r"),
     )
-    strips = cov.capsule_strips(planar, step).select(*MACHINE_DAY, "k", "xl", "xr")
-    return cov.union_length(strips, MACHINE_DAY).groupBy(*MACHINE_DAY).agg((F.sum("covered") * F.lit(step)).alias("covered_m2"))
+    covered = covered_intervals(planar, MACHINE_DAY, step)
+    return covered.groupBy(*MACHINE_DAY).agg((F.sum(F.col("xr") - F.col("xl")) * F.lit(step)).alias("covered_m2"))
 
 
 def machine_days(segments: DataFrame, drawn: DataFrame, related: DataFrame) -> DataFrame:
