@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators import events as ev_ops
 from furrow.operators import telemetry as ops
+from furrow.plans import gauges
 from furrow.plans import telemetry as tel
 from furrow.sources.tables import read_table
 
@@ -22,6 +23,13 @@ def test_segments_are_located_where_replays_were_dropped(spark, sf0001):
     assert shuffles(located) == shuffles(valid) == 1
 
 
+def test_copies_are_sought_among_the_rows_of_a_share_of_the_keys(spark, sf0001):
+    for rows in (tel.curated_segments(spark, sf0001)[0], gauges.readings(spark, sf0001)):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        # Below the exchange a task has all rows of a file's split, which it must not sort.
+        assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange ") :]
+
+
 def test_new_pieces_travel_once(spark, sf0001):
     pieces = tel.pieces_table(spark, sf0001).select(*tel.PIECE_COLUMNS, *tel.PIECE_EXTRA)
     stored, again = pieces.where("segment_id % 3 = 0"), pieces.withColumn("segment_id", F.col("segment_id") + 10**9)
