@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from furrow.operators import events as ev_ops
+from furrow.operators import gauges as gauge_ops
 from furrow.operators import telemetry as ops
 from furrow.plans import gauges
 from furrow.plans import telemetry as tel
@@ -30,6 +31,13 @@ def test_copies_are_sought_among_the_rows_of_a_share_of_the_keys(spark, sf0001):
         assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange ") :]
 
 
+def test_readings_are_dealt_out_by_day_once_for_each_use(spark):
+    start = F.timestamp_seconds(F.lit(1_767_225_600) + F.col("id") * 3600)
+    rows = spark.range(100).select(F.col("id").alias("reading_id"), F.lit("G1").alias("device_id"), start.alias("ts"), F.lit(5).alias("counter"))
+    # The readings themselves, the readings as the states of their days, and those states by device.
+    assert shuffles(gauge_ops.fold_counters(rows)) <= 4
+
+
 def test_new_pieces_travel_once(spark, sf0001):
     pieces = tel.pieces_table(spark, sf0001).select(*tel.PIECE_COLUMNS, *tel.PIECE_EXTRA)
     stored, again = pieces.where("segment_id % 3 = 0"), pieces.withColumn("segment_id", F.col("segment_id") + 10**9)
